@@ -8,11 +8,22 @@ Every function returns a lazy DataFrame over those tables; functions that must w
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pitchside.plans import intermediate, quality, reports
-from pitchside.plans.models import Models
-from pitchside.sources.tables import Warehouse
+from pitchside.operators import checks, incremental
+from pitchside.plans import ingest, intermediate, quality, reports, runs
+from pitchside.plans.models import RAW_TABLES, Models
+from pitchside.schemas import (CLUSTER_KEYS, FREE_PLAN_CODES, PARTITION_SOURCE, RAW_AREAS, RAW_COMPETITIONS,
+                               MATCH_STATUSES, RAW_MATCHES, RAW_PERSONS, RAW_STANDINGS, RAW_TEAMS, RAW_TOP_SCORERS,
+                               TABLE_SCHEMAS)
+from pitchside.session import fresh_dir
+from pitchside.sources import landing
+from pitchside.sources.tables import Warehouse, write_partitioned
+from pitchside.streaming import ingest as stream
 
 
 def models(spark: SparkSession, root: str) -> Models:
@@ -150,3 +161,238 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def check_contract(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_contract(models(spark, root))
+
+
+
+# Landing and ingest.  Each ingest query returns the rows its job would append to the raw
+# table in one run over the whole landing table, stamped with the run's batch time.
+
+def landed(spark: SparkSession, root: str) -> DataFrame:
+    return Warehouse(spark, root).table("api_responses")
+
+
+def run_stamp_micros(spark: SparkSession, root: str) -> int:
+    """Batch time of a run: one microsecond after the newest stamp in the landing table or any
+    raw table, so each run's rows sort after everything stored and reruns are reproducible."""
+    wh = Warehouse(spark, root)
+    parts = [wh.table("api_responses").select(F.unix_micros("fetched_at").alias("t"))]
+    parts += [wh.table(t).select(F.unix_micros("_ingested_at").alias("t")) for t in RAW_TABLES]
+    latest = reduce(DataFrame.unionByName, parts).agg(F.max("t")).first()[0]
+    return (latest or 0) + 1
+
+
+def read_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return landing.read_payloads(landed(spark, root))
+
+
+def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return landing.payload_rejects(landed(spark, root))
+
+
+def _records(spark: SparkSession, root: str, *resources: str, envelope=None) -> DataFrame:
+    return landing.payload_records(landed(spark, root), list(resources) or None, envelope)
+
+
+def _standings_records(spark: SparkSession, root: str) -> DataFrame:
+    return _records(spark, root, "standings", envelope={"matchday": ("$.season.currentMatchday", "bigint")})
+
+
+def ingest_areas(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return ingest.raw_columns(ingest.ingest_areas(_records(spark, root, "areas"), wh.table("raw_areas"),
+                                                  run_stamp_micros(spark, root)), RAW_AREAS)
+
+
+def ingest_competitions(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return ingest.raw_columns(ingest.ingest_competitions(
+        _records(spark, root, "competitions"), wh.table("raw_competitions"), run_stamp_micros(spark, root)),
+        RAW_COMPETITIONS)
+
+
+def ingest_matches(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return ingest.raw_columns(ingest.ingest_matches(_records(spark, root, "matches"), wh.table("raw_matches"),
+                                                    run_stamp_micros(spark, root)), RAW_MATCHES)
+
+
+def ingest_teams(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return ingest.raw_columns(ingest.ingest_teams(_records(spark, root, "teams"), wh.table("raw_teams"),
+                                                  run_stamp_micros(spark, root)), RAW_TEAMS)
+
+
+def squad_members(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.squad_members(_records(spark, root, "teams"))
+
+
+def missing_persons(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.missing_persons(squad_members(spark, root), Warehouse(spark, root).table("raw_persons"))
+
+
+def ingest_persons(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.raw_columns(ingest.ingest_persons(_records(spark, root, "persons"),
+                                                    missing_persons(spark, root),
+                                                    run_stamp_micros(spark, root)), RAW_PERSONS)
+
+
+def discover_seasons(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.discover_seasons(_records(spark, root, "competition"))
+
+
+def ingest_scope(spark: SparkSession, root: str, codes=FREE_PLAN_CODES, competition: str | None = None,
+                 season: int | None = None) -> DataFrame:
+    return ingest.ingest_scope(spark, _records(spark, root, "competitions", "competition"), codes,
+                               competition, season)
+
+
+def ingest_standings(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return ingest.raw_columns(ingest.ingest_standings(
+        _standings_records(spark, root), wh.table("raw_standings"), ingest_scope(spark, root),
+        run_stamp_micros(spark, root)), RAW_STANDINGS)
+
+
+def ingest_top_scorers(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return ingest.raw_columns(ingest.ingest_top_scorers(
+        _records(spark, root, "top_scorers"), wh.table("raw_top_scorers"), ingest_scope(spark, root),
+        run_stamp_micros(spark, root)), RAW_TOP_SCORERS)
+
+
+def append_changed_matches(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return ingest.raw_columns(ingest.append_changed_matches(
+        _records(spark, root, "matches"), wh.table("raw_matches"), run_stamp_micros(spark, root)), RAW_MATCHES)
+
+
+def append_changed_standings(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return ingest.raw_columns(ingest.append_changed_standings(
+        _standings_records(spark, root), wh.table("raw_standings"), ingest_scope(spark, root),
+        run_stamp_micros(spark, root)), RAW_STANDINGS)
+
+
+def append_changed_top_scorers(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return ingest.raw_columns(ingest.append_changed_top_scorers(
+        _records(spark, root, "top_scorers"), wh.table("raw_top_scorers"), ingest_scope(spark, root),
+        run_stamp_micros(spark, root)), RAW_TOP_SCORERS)
+
+
+def appended_by_job(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The rows every ingest job appends in one run (with their source response ids)."""
+    wh = Warehouse(spark, root)
+    t = run_stamp_micros(spark, root)
+    records = _records(spark, root)
+    scope = ingest.ingest_scope(spark, records)
+    standings = landing.payload_records(landed(spark, root), ["standings"],
+                                        {"matchday": ("$.season.currentMatchday", "bigint")})
+    missing = ingest.missing_persons(ingest.squad_members(records), wh.table("raw_persons"))
+    return {
+        "raw_areas": ingest.ingest_areas(records, wh.table("raw_areas"), t),
+        "raw_competitions": ingest.ingest_competitions(records, wh.table("raw_competitions"), t),
+        "raw_matches": ingest.ingest_matches(records, wh.table("raw_matches"), t),
+        "raw_teams": ingest.ingest_teams(records, wh.table("raw_teams"), t),
+        "raw_persons": ingest.ingest_persons(records, missing, t),
+        "raw_standings": ingest.ingest_standings(standings, wh.table("raw_standings"), scope, t),
+        "raw_top_scorers": ingest.ingest_top_scorers(records, wh.table("raw_top_scorers"), scope, t),
+    }
+
+
+def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    responses = landed(spark, root)
+    return ingest.ingest_summary(responses, landing.payload_rejects(responses),
+                                 landing.payload_records(responses), list(appended_by_job(spark, root).values()))
+
+
+def max_season_ingested(spark: SparkSession, root: str, table: str = "raw_standings") -> DataFrame:
+    """Latest stored season per competition of a raw table keyed by competition id."""
+    return incremental.max_per_group(Warehouse(spark, root).table(table), "competition_id", "season_year", "max_season_year")
+
+
+def high_water_mark(spark: SparkSession, root: str, table: str = "raw_matches") -> DataFrame:
+    return incremental.high_water_mark(Warehouse(spark, root).table(table))
+
+
+# Writes, streams and runs.  Each works in a new folder below the session's shared
+# checkpoint folder, reads ``root`` only, and returns what it wrote.
+
+def _scratch_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
+    return Warehouse(spark, fresh_dir(spark, label), seed=root)
+
+
+def write_raw_partitioned(spark: SparkSession, root: str, table: str = "raw_matches") -> DataFrame:
+    """A raw table written day-partitioned and id-clustered, read back with its types."""
+    src = Warehouse(spark, root).table(table)
+    path = f"{fresh_dir(spark, 'partitioned')}/{table}"
+    write_partitioned(src, path, PARTITION_SOURCE[table], CLUSTER_KEYS[table], mode="ignore")
+    schema = T.StructType([*TABLE_SCHEMAS[table].fields, T.StructField("day", T.DateType(), True)])
+    return spark.read.schema(schema).parquet(path)
+
+
+def stream_ingest_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the match stream appends when it consumes the landing table until caught up."""
+    wh = _scratch_warehouse(spark, root, "stream-matches")
+    stream.stream_ingest_matches(spark, f"{root}/api_responses.parquet", wh, f"{wh.root}/_checkpoint")
+    return stream.appended_rows(spark, wh, "raw_matches")
+
+
+def stream_ingest_all(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of the whole ingest run as a stream over the landing table."""
+    wh = _scratch_warehouse(spark, root, "stream-all")
+    stream.stream_ingest_all(spark, f"{root}/api_responses.parquet", wh, f"{wh.root}/_checkpoint")
+    return wh.table("ingest_summary", None)
+
+
+def ingest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of one ingest run of every resource over the landing table."""
+    wh = _scratch_warehouse(spark, root, "ingest-run")
+    responses = wh.table("api_responses")
+    return runs.ingest_run(spark, responses, wh, runs.next_batch_micros(wh, responses))
+
+
+def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Quality report of one transform build over the stored raw tables (marts published
+    only if every check passes)."""
+    wh = _scratch_warehouse(spark, root, "build")
+    version = runs.version_of(runs.next_batch_micros(wh, wh.table("api_responses")))
+    try:
+        return runs.build_star_schema(spark, wh, version).withColumn("published", F.lit(True))
+    except runs.QualityGateError:
+        return wh.table("quality_report", None).withColumn("published", F.lit(False))
+
+
+def run_daily(spark: SparkSession, root: str) -> DataFrame:
+    wh = _scratch_warehouse(spark, root, "daily")
+    return runs.run_daily(spark, wh.table("api_responses"), wh)
+
+
+def run_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts after a backfill from the landing table into an empty warehouse."""
+    wh = Warehouse(spark, fresh_dir(spark, "backfill"))
+    responses = Warehouse(spark, root).table("api_responses")
+    return runs.run_backfill(spark, responses, wh)
+
+
+# Generic checks, each on the instance the published report uses.
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Match ids stored in more than one staged row."""
+    return checks.check_unique(models(spark, root).stg_matches, "match_id")
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Staged standings rows without a matchday."""
+    return checks.check_not_null(models(spark, root).stg_standings, "matchday")
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Staged match statuses outside the documented list."""
+    return checks.check_accepted_values(models(spark, root).stg_matches, "status", MATCH_STATUSES)
+
+
+def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
+    """Competition seasons that occur more than once in the per-season match counts."""
+    return checks.check_unique_combination(models(spark, root).int_competition_seasons,
+                                           ["competition_id", "season_year"])

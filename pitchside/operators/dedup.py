@@ -21,10 +21,11 @@ def _row(df: DataFrame) -> Column:
 def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: str = "_ingested_at") -> DataFrame:
     """Per key, a row with the greatest ``order_by`` (NULL orders lowest), taken whole.
 
-    Rows tied on ``order_by`` are resolved by a hash of the whole row, so the choice is the
-    same on every run and on every partitioning.
+    Rows tied on ``order_by`` are resolved by comparing the rows column by column (NULL
+    lowest), so the choice is the same on every run and every partitioning, and can be
+    stated in SQL as ``ORDER BY order_by DESC, c1 DESC NULLS LAST, c2 DESC NULLS LAST, ...``.
     """
-    order = F.struct(F.col(order_by), F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    order = F.struct(F.col(order_by), _row(df))
     return (df.groupBy(*[F.col(f"`{k}`") for k in keys])
               .agg(F.max_by(_row(df), order).alias("_latest"))
               .select("_latest.*"))

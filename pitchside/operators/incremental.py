@@ -13,6 +13,11 @@ def high_water_mark(df: DataFrame, col: str = "_ingested_at") -> DataFrame:
     return df.agg(F.max(col).alias("high_water_mark"))
 
 
+def max_per_group(df: DataFrame, group: str, value: str, alias: str) -> DataFrame:
+    """Greatest non-NULL ``value`` per ``group`` (NULL forming its own group), all groups at once."""
+    return df.groupBy(group).agg(F.max(value).alias(alias))
+
+
 def watermark_micros(df: DataFrame | None, col: str = "_ingested_at") -> int | None:
     """The high-water mark as microseconds since the epoch, read with one small aggregate.
 

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from pitchside.schemas import CLUSTER_KEYS, PARTITION_SOURCE, TABLE_SCHEMAS
 
+# Marker file that makes a written version visible to readers.
+PUBLISHED = "_PUBLISHED"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -28,6 +31,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
@@ -78,10 +86,15 @@ class Warehouse:
         self.spark, self.root, self.seed = spark, root.rstrip("/"), seed.rstrip("/") if seed else None
 
     def versions(self, name: str) -> list[str]:
-        """Complete versions of a table, oldest first."""
+        """Published versions of a table, oldest first."""
         base = f"{self.root}/{name}"
         return [v for v in list_children(self.spark, base)
-                if not v.startswith(("_", ".")) and path_exists(self.spark, f"{base}/{v}/_SUCCESS")]
+                if not v.startswith(("_", ".")) and path_exists(self.spark, f"{base}/{v}/{PUBLISHED}")]
+
+    def publish(self, name: str, version: str) -> None:
+        """Make a written version the table's current one (an empty marker file)."""
+        fs, p = _fs(self.spark, f"{self.root}/{name}/{version}/{PUBLISHED}")
+        fs.create(p, True).close()
 
     def current_path(self, name: str) -> str | None:
         vs = self.versions(name)
@@ -95,41 +108,52 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current version of a table; an absent table reads as empty."""
-        schema = schema or TABLE_SCHEMAS[name]
+    def table(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """The current version of a table; an absent table reads as empty.
+
+        Tables without a declared schema (marts this library wrote) are read with the schema
+        stored in their files; absent, they are ``None``.
+        """
+        schema = schema or TABLE_SCHEMAS.get(name)
         path = self.current_path(name)
+        if schema is None:
+            return None if path is None else self.spark.read.parquet(path)
         if path is not None and path.endswith(".parquet"):
             return read_table(self.spark, path, schema)
         if path is None:
             return empty(self.spark, schema)
         return self.spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
-    def write_version(self, df: DataFrame, name: str, version: str) -> DataFrame:
+    def write_version(self, df: DataFrame, name: str, version: str, publish: bool = True) -> DataFrame:
         """Write ``df`` as a new version and return it read back from there.
 
         Reading back cuts the lineage: callers that go on to use the result no longer
         re-run the plan that produced it, which may have read the version it replaces.
+        With ``publish=False`` the version stays invisible to readers until ``publish``.
         """
         path = f"{self.root}/{name}/{version}"
         if name in PARTITION_SOURCE:
             write_partitioned(df, path, PARTITION_SOURCE[name], CLUSTER_KEYS[name], mode="error")
         else:
             df.write.mode("error").parquet(path)
+        if publish:
+            self.publish(name, version)
         schema = T.StructType([f for f in df.schema.fields])
         return self.spark.read.schema(schema).parquet(path).select(*df.columns)
 
-    def append(self, df: DataFrame, name: str, version: str) -> DataFrame:
+    def append(self, df: DataFrame, name: str, version: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Append rows to a table and return the appended rows.
 
         The batch is first written to a staging folder: its plan reads the target (to find
-        keys already stored), so it must be fixed before the target changes.  When the
-        table so far exists only in the seed, the first append writes seed plus batch as
-        the table's first version.
+        keys already stored), so it must be fixed before the target changes.  Only
+        ``columns`` (default all) go into the table; the staged copy, returned, keeps the
+        rest (such as provenance).  When the table so far exists only in the seed, the
+        first append writes seed plus batch as the table's first version.
         """
         staged_path = f"{self.root}/_staging/{name}/{version}"
         df.write.mode("error").parquet(staged_path)
-        staged = self.spark.read.schema(df.schema).parquet(staged_path).select(*df.columns)
+        kept = self.spark.read.schema(df.schema).parquet(staged_path).select(*df.columns)
+        staged = kept.select(*(columns or df.columns))
         vs = self.versions(name)
         if vs:
             target = f"{self.root}/{name}/{vs[-1]}"
@@ -138,7 +162,7 @@ class Warehouse:
             else:
                 staged.write.mode("append").parquet(target)
         else:
-            base = self.table(name, df.schema) if self.exists(name) else None
+            base = self.table(name) if self.exists(name) else None
             full = staged if base is None else base.unionByName(staged)
             self.write_version(full, name, version)
-        return staged
+        return kept
