@@ -43,7 +43,7 @@ def incremental_fct_match_events(stored: DataFrame, stg_matches: DataFrame) -> D
     new = since_watermark(stg_matches, wm).filter(F.col("match_id").isNotNull())
     latest = latest_by_key(new, ["match_id"]).select("match_id", "goals", "bookings", "substitutions",
                                                      "_ingested_at")
-    batch = int_match_events(latest)
+    batch = int_match_events(latest, keep_ingested_at=True)
     if wm is None:
         return batch
     return replace_groups(stored, batch, ["match_id"], new.select("match_id"))

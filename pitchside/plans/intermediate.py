@@ -51,13 +51,13 @@ def event_id() -> Column:
     return surrogate_key("match_id", "event_type", "minute", "person_id")
 
 
-def int_match_events(matches: DataFrame) -> DataFrame:
+def int_match_events(matches: DataFrame, keep_ingested_at: bool = False) -> DataFrame:
     """One row per goal, booking and substitution of every match row, with a hashed event id.
 
-    ``matches`` needs match_id and the three event arrays as JSON text; when it carries
-    ``_ingested_at`` each event keeps its match row's stamp.  Identical events share an id.
+    ``matches`` needs match_id and the three event arrays as JSON text; with
+    ``keep_ingested_at`` each event keeps its match row's stamp.  Identical events share an id.
     """
-    extra = [c for c in matches.columns if c == "_ingested_at"]
+    extra = ["_ingested_at"] if keep_ingested_at else []
     rows = matches.select("match_id", *extra, F.inline(event_array()))
     return rows.select(event_id().alias("event_id"), *EVENT_COLUMNS[1:], *extra)
 

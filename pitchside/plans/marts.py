@@ -82,4 +82,4 @@ def fct_match_events(stg_matches: DataFrame, keep_ingested_at: bool = False) ->
     """Events of each match's current row; identical events keep their shared id."""
     cur = current_matches(stg_matches)
     cols = ["match_id", "goals", "bookings", "substitutions"] + (["_ingested_at"] if keep_ingested_at else [])
-    return int_match_events(cur.select(*cols))
+    return int_match_events(cur.select(*cols), keep_ingested_at)
