@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from pitchside.operators import checks, incremental
 from pitchside.plans import ingest, intermediate, quality, reports, runs
-from pitchside.plans.models import RAW_TABLES, Models
+from pitchside.plans.models import RAW_TABLES, SHARED, Models
 from pitchside.schemas import (CLUSTER_KEYS, FREE_PLAN_CODES, PARTITION_SOURCE, RAW_AREAS, RAW_COMPETITIONS,
                                MATCH_STATUSES, RAW_MATCHES, RAW_PERSONS, RAW_STANDINGS, RAW_TEAMS, RAW_TOP_SCORERS,
                                TABLE_SCHEMAS)
@@ -152,7 +152,7 @@ def team_statistics(spark: SparkSession, root: str) -> DataFrame:
 # Data quality.
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(models(spark, root))
+    return quality.quality_report(models(spark, root).materialize(SHARED))
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -284,10 +284,11 @@ def appended_by_job(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The rows every ingest job appends in one run (with their source response ids)."""
     wh = Warehouse(spark, root)
     t = run_stamp_micros(spark, root)
-    records = _records(spark, root)
+    records = landing.payload_records(landed(spark, root),
+                                      envelope={"matchday": ("$.season.currentMatchday", "bigint")})
+    records = records.checkpoint(eager=True)
     scope = ingest.ingest_scope(spark, records)
-    standings = landing.payload_records(landed(spark, root), ["standings"],
-                                        {"matchday": ("$.season.currentMatchday", "bigint")})
+    standings = records
     missing = ingest.missing_persons(ingest.squad_members(records), wh.table("raw_persons"))
     return {
         "raw_areas": ingest.ingest_areas(records, wh.table("raw_areas"), t),
@@ -302,8 +303,9 @@ def appended_by_job(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     responses = landed(spark, root)
+    appended = appended_by_job(spark, root)
     return ingest.ingest_summary(responses, landing.payload_rejects(responses),
-                                 landing.payload_records(responses), list(appended_by_job(spark, root).values()))
+                                 landing.payload_records(responses), list(appended.values()))
 
 
 def max_season_ingested(spark: SparkSession, root: str, table: str = "raw_standings") -> DataFrame:

@@ -106,9 +106,22 @@ class Models:
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def materialize(self, names: tuple[str, ...] = ()) -> Models:
+        """Write the named models once to the shared checkpoint folder and read them from there.
+
+        For consumers that read the same models many times (the quality report runs up to
+        seven checks on one model): each is computed once, not once per check.  The write
+        is a reliable checkpoint, so losing an executor does not lose it.
+        """
+        for name in names:
+            self.__dict__[name] = self.model(name).checkpoint(eager=True)
+        return self
+
 
 STAGING = ("stg_areas", "stg_competitions", "stg_matches", "stg_teams", "stg_persons", "stg_standings",
            "stg_top_scorers")
 INTERMEDIATE = ("int_match_events", "int_competition_seasons")
 DIMENSIONS = ("dim_areas", "dim_competitions", "dim_teams", "dim_persons", "dim_seasons")
 FACTS = ("fct_matches", "fct_standings", "fct_top_scorers", "fct_match_events")
+# Models that several other models or many checks read.
+SHARED = (*STAGING, "current_matches")
