@@ -56,7 +56,7 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     """
     if check_unique:
         assert_unique_keys(batch, keys)
-    kept = target.join(batch.select(*keys).distinct(), list(keys), "left_anti")
+    kept = target.join(batch.select(*keys).distinct(), list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
 
 
@@ -64,5 +64,5 @@ def replace_groups(target: DataFrame, batch: DataFrame, group_keys: Sequence[str
                    changed: DataFrame) -> DataFrame:
     """Drop every target row of a changed group and add the batch rows: a merge keyed on the
     group rather than the row, for facts whose row ids may collide."""
-    kept = target.join(changed.select(*group_keys).distinct(), list(group_keys), "left_anti")
+    kept = target.join(changed.select(*group_keys).distinct(), list(group_keys), "left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
