@@ -152,7 +152,7 @@ def team_statistics(spark: SparkSession, root: str) -> DataFrame:
 # Data quality.
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(models(spark, root).materialize(SHARED))
+    return quality.quality_report(models(spark, root).materialize(SHARED, fresh_dir(spark, "quality")))
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -106,15 +106,19 @@ class Models:
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def materialize(self, names: tuple[str, ...] = ()) -> Models:
-        """Write the named models once to the shared checkpoint folder and read them from there.
+    def materialize(self, names: tuple[str, ...], folder: str) -> Models:
+        """Write the named models once below ``folder`` (in the shared checkpoint folder) and read
+        them from there.
 
         For consumers that read the same models many times (the quality report runs up to
-        seven checks on one model): each is computed once, not once per check.  The write
-        is a reliable checkpoint, so losing an executor does not lose it.
+        seven checks on one model): each is computed once, not once per check, and the
+        written copy survives the loss of an executor.
         """
         for name in names:
-            self.__dict__[name] = self.model(name).checkpoint(eager=True)
+            df = self.model(name)
+            path = f"{folder}/{name}"
+            df.write.mode("error").parquet(path)
+            self.__dict__[name] = df.sparkSession.read.schema(df.schema).parquet(path)
         return self
 
 
@@ -123,5 +127,5 @@ STAGING = ("stg_areas", "stg_competitions", "stg_matches", "stg_teams", "stg_per
 INTERMEDIATE = ("int_match_events", "int_competition_seasons")
 DIMENSIONS = ("dim_areas", "dim_competitions", "dim_teams", "dim_persons", "dim_seasons")
 FACTS = ("fct_matches", "fct_standings", "fct_top_scorers", "fct_match_events")
-# Models that several other models or many checks read.
-SHARED = (*STAGING, "current_matches")
+# Models over the largest table that many other models and checks read: worth writing once.
+SHARED = ("stg_matches", "current_matches")
