@@ -82,3 +82,8 @@ def test_plans_stay_in_the_jvm_and_scan_matches_once(spark, data_root):
 def test_raw_schema_is_declared(spark, data_root):
     df = Warehouse(spark, folder(data_root)).table("raw_matches")
     assert df.schema == RAW_MATCHES
+
+
+def test_marts_follow_their_declared_columns_and_types(spark, data_root):
+    from pitchside.plans.quality import contract_mismatches
+    assert contract_mismatches(jobs.models(spark, folder(data_root, "sf0.001"))) == []
