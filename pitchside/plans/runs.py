@@ -204,22 +204,19 @@ def refresh_scope(spark: SparkSession, responses: DataFrame, wh: Warehouse, code
         new = ingest.raw_columns(job(scoped, kept, scope, t), RAW_SCHEMAS[table])
         wh.write_version(kept.unionByName(new), table, version)
     models = Models(wh.table)
+    changed = (matches.filter(incremental.match_scope(matches, code, season))
+               .select(F.col("id").alias("match_id")).distinct())
+    in_scope = F.coalesce(F.col("competition_id").isin(ids) & (
+        F.lit(True) if season is None else F.col("season_year") == season), F.lit(False))
     for name in FACTS:
         stored = wh.table(name)
         if stored is None:
             continue
         rebuilt = _fact_update(name, None, models)
-        keep = F.lit(True)
-        if "competition_id" in stored.columns and ids:
-            keep = ~F.coalesce(F.col("competition_id").isin(ids) & (
-                F.lit(True) if season is None else F.col("season_year") == season), F.lit(False))
-            in_scope = rebuilt.filter(~keep)
+        if name == "fct_match_events":
+            kept = stored.join(changed, "match_id", "left_anti")
+            fresh = rebuilt.join(changed, "match_id", "left_semi")
         else:
-            changed = matches.filter(incremental.match_scope(matches, code, season)).select(
-                F.col("id").alias("match_id")).distinct()
-            keep_df = stored.join(changed, "match_id", "left_anti")
-            in_scope = rebuilt.join(changed, "match_id", "left_semi")
-            wh.write_version(keep_df.unionByName(in_scope.select(*stored.columns)), name, version)
-            continue
-        wh.write_version(stored.filter(keep).unionByName(in_scope.select(*stored.columns)), name, version)
+            kept, fresh = stored.filter(~in_scope), rebuilt.filter(in_scope)
+        wh.write_version(kept.select(*stored.columns).unionByName(fresh.select(*stored.columns)), name, version)
     return matches
