@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import byte_bpe, packing, quality_model, quality_rules, token_files
+from pitchside.llm import byte_bpe, embedding_dedup, lattice_lm, ngram_join, packing, quality_model, quality_rules, substring_dedup, token_files
 from pitchside.session import fresh_dir
 
 #: The id that closes a document in encoded text.
@@ -67,3 +67,26 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     part = F.substring("ids", F.col("p.offset") * 4 + 1, F.col("p.length") * 4)
     return pieces.select("p.doc_id", "p.start", F.col("p.length").cast("long").alias("length"), F.crc32(part).alias("ids_crc32"), "p.doc_tokens",
                          "sequence_id", F.col("p.offset").cast("long").alias("offset"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors within each label."""
+    return embedding_dedup.near_duplicates(table(spark, root, "embeddings"), 0.98)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    kept = substring_dedup.remove_repeats(table(spark, root, "documents"), 50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document by a model of the documents not held out."""
+    out = held_out(F.col("doc_id"), 5)
+    scored = lattice_lm.score(table(spark, root, "documents"), ~out, tokenizer_path("byte_bpe_50k.tiktoken"))
+    return scored.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return ngram_join.similar_documents(table(spark, root, "documents"), size=4, percent=85)
