@@ -22,8 +22,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule of the current policy."""
-    return quality_rules.apply_policy(docs, "v1")
+    """Drop documents that break a quality rule; short ones may stay, since packing has room for them."""
+    return quality_rules.apply_policy(docs, "v1-any-length")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

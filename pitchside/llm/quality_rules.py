@@ -22,12 +22,14 @@ RULES: list[tuple[str, Callable[[Column], Column]]] = [
     ("symbols", lambda m: 100 * m.n_symbols > 20 * m.n_words),
     ("capitals", lambda m: 100 * m.n_capitals > 50 * m.word_chars),
     ("duplicate_lines", lambda m: 100 * m.n_dup_lines > 60 * m.n_lines),
+    ("no_words", lambda m: m.n_words == 0),
 ]
 
 #: Policies by version; published versions stay as they are.
 POLICIES: dict[str, list[str]] = {
     "base": ["few_words", "repeated_windows"],
     "v1": ["few_words", "repeated_windows", "symbols", "capitals", "duplicate_lines"],
+    "v1-any-length": ["no_words", "repeated_windows", "symbols", "capitals", "duplicate_lines"],
 }
 
 
