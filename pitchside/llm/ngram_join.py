@@ -3,9 +3,10 @@
 Equal sets are taken together first.  The rest are indexed by short runs of neighbouring members in
 the order of their hashes: two sets that differ in few members share many runs, while sets that have
 only a passage in common share hardly any.  An index list is kept in blocks by set size, so a set
-skips everything outside the sizes it can link with and is compared with the block that follows it
-and with the list's first document.  The answer of a set that was found to equal or closely match
-another is carried over: links already implied by a common group are not computed again.
+skips everything outside the sizes it can link with, then everything whose sketch differs too much,
+and is compared with the block that follows it and with the list's first document.  The first documents
+are compared first.  What links with one of them takes over its group, so most members of a large group
+of near copies need no comparison with each other.
 """
 
 from __future__ import annotations
@@ -53,6 +54,24 @@ def runs(members: np.ndarray) -> np.ndarray:
     return np.unique(total if n <= RUNS else total[total < np.uint64(2**64 // n * RUNS)])
 
 
+def sketch(members: np.ndarray) -> list[int]:
+    """128 bits, each from the smallest member in its range of hashes.  Sets with similarity s differ in
+    at most 64 * (1 - s) bits on average."""
+    if len(members) == 0:
+        return [0, 0]
+    edges = np.searchsorted(members, np.arange(128, dtype=np.uint64) << np.uint64(57))
+    some = edges < np.append(edges[1:], len(members))
+    bits = np.where(some, mix(members[np.minimum(edges, len(members) - 1)]) & np.uint64(1), 0).astype(np.uint8)
+    return np.packbits(bits).view(np.int64).tolist()
+
+
+def sketch_limit(percent: int) -> int:
+    """Bits in which linked sets may differ: five deviations over the average, so that a pair right at the
+    threshold is missed a few times in a million, and a closer one less."""
+    mean = 64 * (1 - percent / 100)
+    return int(np.ceil(mean + 5 * mean ** 0.5))
+
+
 def _sets(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,9 +79,11 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                 sets = gram_sets(part.column("text"), size)
                 key = pa.array([np.array([s.sum(), mix(s).sum()]).tobytes() if len(s) else None for s in sets], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), key,
-                                                  pa.array([runs(s).view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_key", "runs"])
+                                                  pa.array([runs(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                                                  *(pa.array(x, pa.int64()) for x in np.array([sketch(s) for s in sets], np.int64).reshape(-1, 2).T)],
+                                                 ["doc_id", "n_shingles", "set_key", "runs", "s1", "s2"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, runs array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, runs array<long>, s1 long, s2 long")
 
 
 def _members(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
@@ -107,19 +128,23 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     same = usable.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
     copies = usable.select("doc_id", "set_key").join(same.filter("copies > 1"), "set_key").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
     alone = usable.join(same.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    entries = alone.select(F.explode("runs").alias("run"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"))
+    entries = alone.select(F.explode("runs").alias("run"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), "s1", "s2")
 
     by_size = Window.partitionBy("run").orderBy("n", "a")
-    other = F.struct(F.col("a").alias("b"), F.col("n").alias("m"))
+    other = F.struct(F.col("a").alias("b"), F.col("n").alias("m"), F.col("s1").alias("t1"), F.col("s2").alias("t2"))
     block = F.collect_list(other).over(by_size.rowsBetween(1, BLOCK))
     head = F.min(other).over(Window.partitionBy("run"))
-    listed = entries.select("a", "n", block.alias("block"), head.alias("head")).filter((F.size("block") > 0) | (F.col("head.b") != F.col("a")))
-    fits = lambda x: (x.b != F.col("a")) & (100 * F.least(x.m, F.col("n")) >= percent * F.greatest(x.m, F.col("n")))
-    pairs = (listed.select("a", F.explode(F.filter(F.array_append("block", F.col("head")), fits)).alias("x"))
-             .groupBy(F.least("a", "x.b").alias("a"), F.greatest("a", "x.b").alias("b")).agg(F.count("*").alias("shared")))
+    listed = entries.select("a", "n", "s1", "s2", block.alias("block"), head.alias("head")).filter((F.size("block") > 0) | (F.col("head.b") != F.col("a")))
+    differ = lambda x: F.bit_count(F.col("s1").bitwiseXOR(x.t1)) + F.bit_count(F.col("s2").bitwiseXOR(x.t2))
+    fits = lambda x: (x.b != F.col("a")) & (100 * F.least(x.m, F.col("n")) >= percent * F.greatest(x.m, F.col("n"))) & (differ(x) <= sketch_limit(percent))
+    pairs = (listed.select("a", F.col("head.b").alias("first"), F.explode(F.filter(F.array_append("block", F.col("head")), fits)).alias("x"))
+             .groupBy(F.least("a", "x.b").alias("a"), F.greatest("a", "x.b").alias("b")).agg(F.max(F.col("first") == F.least("a", "x.b")).alias("with_first")))
     pairs = stored(pairs, "pairs")
     members = stored(_members(named, size, key_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")), "members")
-    linked = _linked(pairs.select("a", "b"), members, percent)
-    reached = components(linked.unionByName(copies))
+    groups = components(_linked(pairs.filter("with_first").select("a", "b"), members, percent).unionByName(copies))
+    group_of = lambda column: groups.select(F.col("id").alias(column), F.col("component").alias(f"group_{column}"))
+    open_pairs = (pairs.filter("not with_first").join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+                  .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+    reached = components(_linked(open_pairs, members, percent).unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
     return (sets.select("doc_id", "n_shingles").join(reached, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
