@@ -5,8 +5,9 @@ the order of their hashes: two sets that differ in few members share many runs,
 only a passage in common share hardly any.  An index list is kept in blocks by set size, so a set
 skips everything outside the sizes it can link with, then everything whose sketch differs too much,
 and is compared with the block that follows it and with the list's first document.  The first documents
-are compared first.  What links with one of them takes over its group, so most members of a large group
-of near copies need no comparison with each other.
+are compared first, and their answers carry over.  What links with one of them takes over its group.  Two
+sets whose distances from the same first document differ by more than a link allows cannot link, since
+the Jaccard distance obeys the triangle inequality.  What is left is compared member by member.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.graphs import components, key_filter, may_hold, stored
@@ -24,6 +25,9 @@ from pitchside.llm.words import mix, slices, words
 #: Neighbouring members in a run, runs kept of a large set, and sets in a block.
 RUN, RUNS, BLOCK = 4, 64, 16
 
+#: The columns of a set's sketch, 64 bits each.
+SKETCH = ["s1", "s2"]
+
 
 def gram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Per text, the sorted hashes of its distinct runs of ``size`` words; a shorter text is one run."""
@@ -99,20 +103,21 @@ def _members(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, members binary")
 
 
-def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs with 100 * intersection >= percent * union."""
+def _compared(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Each pair's Jaccard distance, and whether 100 * intersection >= percent * union."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            distance, linked = [], []
             for x, y in zip(batch.column("ma"), batch.column("mb")):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 both = np.sort(np.concatenate([x, y]), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                distance.append(1 - common / (len(both) - common))
+                linked.append(100 * common >= percent * (len(both) - common))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(distance, pa.float64()), pa.array(linked, pa.bool_())], ["a", "b", "distance", "linked"])
 
     first = pairs.join(members.select(F.col("doc_id").alias("a"), F.col("members").alias("ma")), "a")
-    return first.join(members.select(F.col("doc_id").alias("b"), F.col("members").alias("mb")), "b").select("a", "b", "ma", "mb").mapInArrow(run, "a long, b long")
+    return first.join(members.select(F.col("doc_id").alias("b"), F.col("members").alias("mb")), "b").select("a", "b", "ma", "mb").mapInArrow(run, "a long, b long, distance double, linked boolean")
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -128,23 +133,33 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     same = usable.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
     copies = usable.select("doc_id", "set_key").join(same.filter("copies > 1"), "set_key").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
     alone = usable.join(same.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    entries = alone.select(F.explode("runs").alias("run"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), "s1", "s2")
-
-    by_size = Window.partitionBy("run").orderBy("n", "a")
-    other = F.struct(F.col("a").alias("b"), F.col("n").alias("m"), F.col("s1").alias("t1"), F.col("s2").alias("t2"))
-    block = F.collect_list(other).over(by_size.rowsBetween(1, BLOCK))
-    head = F.min(other).over(Window.partitionBy("run"))
-    listed = entries.select("a", "n", "s1", "s2", block.alias("block"), head.alias("head")).filter((F.size("block") > 0) | (F.col("head.b") != F.col("a")))
-    differ = lambda x: F.bit_count(F.col("s1").bitwiseXOR(x.t1)) + F.bit_count(F.col("s2").bitwiseXOR(x.t2))
-    fits = lambda x: (x.b != F.col("a")) & (100 * F.least(x.m, F.col("n")) >= percent * F.greatest(x.m, F.col("n"))) & (differ(x) <= sketch_limit(percent))
-    pairs = (listed.select("a", F.col("head.b").alias("first"), F.explode(F.filter(F.array_append("block", F.col("head")), fits)).alias("x"))
-             .groupBy(F.least("a", "x.b").alias("a"), F.greatest("a", "x.b").alias("b")).agg(F.max(F.col("first") == F.least("a", "x.b")).alias("with_first")))
-    pairs = stored(pairs, "pairs")
-    members = stored(_members(named, size, key_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")), "members")
-    groups = components(_linked(pairs.filter("with_first").select("a", "b"), members, percent).unionByName(copies))
-    group_of = lambda column: groups.select(F.col("id").alias(column), F.col("component").alias(f"group_{column}"))
-    open_pairs = (pairs.filter("not with_first").join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
-                  .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-    reached = components(_linked(open_pairs, members, percent).unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+    entries = alone.select(F.explode("runs").alias("run"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), *SKETCH)
+
+    # Lists of one set are of no use, and most are; the others are kept with their first document.
+    first = F.struct("a", "n", *SKETCH)
+    in_list = Window.partitionBy("run")
+    shared = stored(entries.withColumns({"first": F.min(first).over(in_list), "others": F.count("*").over(in_list) - 1}).filter("others > 0").drop("others"), "index-lists")
+
+    def near(x: Column) -> Column:
+        """Whether sizes and sketches allow a link with another entry."""
+        differ = sum((F.bit_count(F.col(s).bitwiseXOR(x[s])) for s in SKETCH), F.lit(0))
+        return (100 * F.least(x.n, F.col("n")) >= percent * F.greatest(x.n, F.col("n"))) & (differ <= sketch_limit(percent))
+
+    firsts = shared.filter((F.col("first.a") != F.col("a")) & near(F.col("first"))).select(F.col("first.a").alias("a"), F.col("a").alias("b")).distinct()
+    wanted = key_filter(shared.select("a").distinct(), "a")
+    members = stored(_members(named, size, wanted), "members")
+    answers = stored(_compared(firsts, members, percent), "answers")
+    groups = components(answers.filter("linked").select("a", "b").unionByName(copies))
+    seen = answers.groupBy("b").agg(F.min(F.struct("a", "distance")).alias("seen"))
+    known = groups.join(seen, F.col("id") == F.col("b"), "full").select(F.coalesce("id", "b").alias("a"), "component", "seen")
+
+    placed = shared.join(known, "a", "left").withColumn("component", F.coalesce("component", "a"))
+    block = F.collect_list(F.struct("a", "n", *SKETCH, "component", "seen")).over(in_list.orderBy("n", "a").rowsBetween(1, BLOCK))
+    apart = lambda x: F.coalesce((x.seen.a == F.col("seen.a")) & (F.abs(x.seen.distance - F.col("seen.distance")) > 1 - percent / 100 + 1e-9), F.lit(False))
+    is_open = lambda x: (x.component != F.col("component")) & (x.a != F.col("first.a")) & (F.col("a") != F.col("first.a")) & near(x) & ~apart(x)
+    rest = (placed.withColumn("block", block).select("a", F.explode(F.filter("block", is_open)).alias("x"))
+            .select(F.least("a", "x.a").alias("a"), F.greatest("a", "x.a").alias("b")).distinct())
+    linked = _compared(rest, members, percent).filter("linked").select("a", "b")
+    reached = components(linked.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
     return (sets.select("doc_id", "n_shingles").join(reached, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
