@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pitchside.llm.words import Words, words
 
 #: Characters of text in a block, on average.
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 12_000_000
 
 #: The share of the prior that falls to the end of a text.
 END_SHARE = 0.01
