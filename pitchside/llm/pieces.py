@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from pitchside.llm.words import SPACE, buffers
 
-#: Pieces are put together to texts of this many before they go to the library.
-_GROUP = 64
+#: Pieces that the library encodes at a time; its results are large until they are copied.
+_GROUP = 4096
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -65,11 +66,12 @@ def encode(path: str, texts: pa.Array, fold: bool = False) -> tuple[np.ndarray,
         return np.zeros(0, np.uint32), np.zeros(len(first), np.int64)
     coded = pieces.dictionary_encode()
     which = coded.indices.to_numpy()
-    distinct = coded.dictionary.to_pylist()
-    found = load_tokenizer(path).encode_batch_fast(distinct, add_special_tokens=False)
-    ids = [x.ids for x in found]
-    length = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for x in ids for i in x), np.uint32, int(length.sum()))
+    tokenizer, lengths, flats = load_tokenizer(path), [], []
+    for i in range(0, len(coded.dictionary), _GROUP):
+        ids = [x.ids for x in tokenizer.encode_batch_fast(coded.dictionary.slice(i, _GROUP).to_pylist(), add_special_tokens=False)]
+        lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+        flats.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths[-1].sum())))
+    length, flat = np.concatenate(lengths), np.concatenate(flats)
     return gather(flat, np.cumsum(length) - length, length, which, first)
 
 

@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text is hashed in slices of about this many bytes; a longer text makes a slice of its own.
-SLICE_BYTES = 4 << 20
+#: Text is hashed in slices of about this many bytes, to bound a worker's memory; a longer text makes a
+#: slice of its own.
+SLICE_BYTES = 1 << 20
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
