@@ -6,6 +6,7 @@ functions work on whole texts, a few megabytes at a time, without a Python loop
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -75,6 +76,14 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
     starts = np.flatnonzero(np.diff(part, prepend=-1)) if len(part) else []
     for a, b in zip(starts, [*starts[1:], len(part)]):
         yield batch.slice(a, b - a)
+    give_back()
+
+
+def give_back() -> None:
+    """Return freed memory to the system: an idle Python worker shares its container with the JVM."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 @dataclass
