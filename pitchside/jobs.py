@@ -189,8 +189,8 @@ def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
     return landing.payload_rejects(landed(spark, root))
 
 
-def _records(spark: SparkSession, root: str, *resources: str, envelope=None) -> DataFrame:
-    return landing.payload_records(landed(spark, root), list(resources) or None, envelope)
+def _records(spark: SparkSession, root: str, *resources: str, envelope=None, keep_empty=()) -> DataFrame:
+    return landing.payload_records(landed(spark, root), list(resources) or None, envelope, keep_empty)
 
 
 def _standings_records(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +242,7 @@ def discover_seasons(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_scope(spark: SparkSession, root: str, codes=FREE_PLAN_CODES, competition: str | None = None,
                  season: int | None = None) -> DataFrame:
-    return ingest.ingest_scope(spark, _records(spark, root, "competitions", "competition"), codes,
+    return ingest.ingest_scope(spark, _records(spark, root, "competitions", "competition", keep_empty=["competitions"]), codes,
                                competition, season)
 
 

@@ -9,6 +9,7 @@ own high-water marks, and every replaced table is written to a new version.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pitchside.plans import incremental, ingest
 from pitchside.plans.models import DIMENSIONS, FACTS, INTERMEDIATE, RAW_TABLES, STAGING, Models
 from pitchside.plans.quality import quality_report
-from pitchside.schemas import FREE_PLAN_CODES, MART_CONTRACTS, RAW_SCHEMAS
+from pitchside.schemas import API_RESPONSES, FREE_PLAN_CODES, MART_CONTRACTS, MIN_SEASON_YEAR, RAW_SCHEMAS
 from pitchside.sources import landing
 from pitchside.sources.tables import Warehouse
 
@@ -27,8 +28,34 @@ class QualityGateError(RuntimeError):
 
 
 def version_of(batch_micros: int) -> str:
-    """Sortable version name of a run: its batch time in UTC."""
-    return datetime.fromtimestamp(batch_micros / 1e6, tz=timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    """Version name of one attempt at a run, sortable by when it began, with its batch time.
+
+    A run that appends nothing leaves its batch time to the next one, a stopped run is tried again, and
+    late responses can carry earlier times, so the batch time alone neither names nor orders the writes.
+    """
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}-{time.monotonic_ns() % 1000:03d}-{batch_micros}"
+
+
+def _with_open_responses(responses: DataFrame, wh: Warehouse) -> DataFrame:
+    """The landed responses plus those that earlier runs could not place yet."""
+    stored = wh.table("open_responses", API_RESPONSES)
+    columns = API_RESPONSES.names
+    return responses.select(*columns).unionByName(stored.select(*columns).join(responses.select("response_id"), "response_id", "left_anti"))
+
+
+def _open_responses(responses: DataFrame, records: DataFrame, resolved: DataFrame, codes: Sequence[str], persons: DataFrame) -> DataFrame:
+    """Responses that a later run needs again, so that nothing depends on the order of arrival.
+
+    These are the competition lists and details, responses of wanted competitions whose id or season is
+    not known yet, and person details whose team has not landed.
+    """
+    scope = F.col("resource").isin("competitions", "competition")
+    waiting = responses.filter(F.col("resource").isin("matches", "teams", "standings", "top_scorers") & F.col("competition_code").isin(*codes)
+                               & (F.col("season_year") >= MIN_SEASON_YEAR)).join(resolved, ["competition_code", "season_year"], "left_anti")
+    details = ingest.person_rows(records).join(persons.select("id"), "id", "left_anti").select("response_id")
+    columns = API_RESPONSES.names
+    return (responses.filter(scope).select(*columns).unionByName(waiting.select(*columns))
+            .unionByName(responses.join(details, "response_id", "left_semi").select(*columns)))
 
 
 def next_batch_micros(wh: Warehouse, responses: DataFrame) -> int:
@@ -52,12 +79,17 @@ def ingest_run(spark: SparkSession, responses: DataFrame, wh: Warehouse, batch_m
     job reads.  Unknown codes are reported as skipped scopes and the run goes on.  With
     ``changed_snapshots`` standings and scorers use the changed mode, so updated goal
     totals and tables are appended; ``changed_matches`` does the same for played results.
+    Responses that arrive before what they depend on are kept and taken up by a later run.
     Returns the run summary, which is also written as the ``ingest_summary`` table.
     """
     version = version_of(batch_micros)
-    rejects = wh.append(landing.payload_rejects(responses), "payload_rejects", version)
+    rejects = landing.payload_rejects(responses)
+    if (quarantined := wh.table("payload_rejects")) is not None:
+        rejects = rejects.join(quarantined.select("response_id"), "response_id", "left_anti").select(*quarantined.columns)
+    rejects = wh.append(rejects, "payload_rejects", version)
+    responses = _with_open_responses(responses, wh)
     records = landing.payload_records(
-        responses, envelope={"matchday": ("$.season.currentMatchday", "bigint")})
+        responses, envelope={"matchday": ("$.season.currentMatchday", "bigint")}, keep_empty=["competitions"])
     records = wh.write_version(records, "_records", version, publish=False)
     scope = wh.write_version(ingest.ingest_scope(spark, records, codes, competition, season), "ingest_scope",
                              version)
@@ -87,7 +119,10 @@ def ingest_run(spark: SparkSession, responses: DataFrame, wh: Warehouse, batch_m
         scorers_job(scoped, wh.table("raw_top_scorers"), scope, batch_micros),
         "raw_top_scorers", version, RAW_SCHEMAS["raw_top_scorers"].names)
 
-    summary = ingest.ingest_summary(responses, rejects, records, list(appended.values()))
+    if competition is None and season is None:
+        still_open = _open_responses(responses, records, resolved, codes, wh.table("raw_persons"))
+        wh.write_version(still_open, "open_responses", version)
+    summary = ingest.ingest_summary(responses, rejects, records.filter(F.col("record").isNotNull()), list(appended.values()))
     return wh.write_version(summary, "ingest_summary", version)
 
 
@@ -187,10 +222,11 @@ def refresh_scope(spark: SparkSession, responses: DataFrame, wh: Warehouse, code
     replaced in the facts.  Every changed table gets a new version.  Returns raw matches."""
     t = batch_micros or next_batch_micros(wh, responses)
     version = version_of(t)
-    records = landing.payload_records(responses, envelope={"matchday": ("$.season.currentMatchday", "bigint")})
+    records = landing.payload_records(responses, envelope={"matchday": ("$.season.currentMatchday", "bigint")}, keep_empty=["competitions"])
     scope = ingest.ingest_scope(spark, records, [code], code, season)
-    ids = [r["competition_id"] for r in scope.filter(~F.col("skipped")).select("competition_id")
-           .distinct().collect()]
+    # The id alone decides what to remove: a competition without discovered seasons has no scope rows.
+    ids = [r["competition_id"] for r in ingest.competition_ids(records).filter(F.col("competition_code") == code).collect()]
+    before = wh.table("raw_matches")
     matches = wh.write_version(incremental.refresh_matches(
         wh.table("raw_matches"), records.filter(F.col("resource") == "matches"), code, season, t),
         "raw_matches", version)
@@ -204,8 +240,9 @@ def refresh_scope(spark: SparkSession, responses: DataFrame, wh: Warehouse, code
         new = ingest.raw_columns(job(scoped, kept, scope, t), RAW_SCHEMAS[table])
         wh.write_version(kept.unionByName(new), table, version)
     models = Models(wh.table)
-    changed = (matches.filter(incremental.match_scope(matches, code, season))
-               .select(F.col("id").alias("match_id")).distinct())
+    # Matches that left the scope count too, or their events would stay.
+    in_either = [m.filter(incremental.match_scope(m, code, season)).select(F.col("id").alias("match_id")) for m in (before, matches)]
+    changed = in_either[0].union(in_either[1]).distinct()
     in_scope = F.coalesce(F.col("competition_id").isin(ids) & (
         F.lit(True) if season is None else F.col("season_year") == season), F.lit(False))
     for name in FACTS:

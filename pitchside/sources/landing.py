@@ -46,7 +46,9 @@ def _record_array(v: Column) -> Column:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Context columns plus ``_v`` (the parsed body), ``_records`` and ``reason`` (NULL when usable)."""
-    v = F.try_parse_json(F.col("body"))
+    # Read as the only element of an array, so that text after the object makes the body malformed.
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))), "$", "array<variant>")
+    v = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
     parsed = responses.select(*CONTEXT, F.col("body"), v.alias("_v"))
     pv = F.col("_v")
     person_id = F.try_variant_get(pv, "$.id", "variant")
@@ -68,9 +70,12 @@ def payload_rejects(responses: DataFrame) -> DataFrame:
 
 
 def payload_records(responses: DataFrame, resources: Sequence[str] | None = None,
-                    envelope: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
+                    envelope: Mapping[str, tuple[str, str]] | None = None, keep_empty: Sequence[str] = ()) -> DataFrame:
     """One row per record of each usable response: context, ``ordinal`` and ``record`` (VARIANT).
 
+    A usable response without records leaves no row, unless its resource is in ``keep_empty``:
+    then it leaves one with a NULL record.
+
     ``envelope`` maps output names to (path, type) read from the body around the records,
     such as the current matchday of a standings response.
     """
@@ -79,8 +84,11 @@ def payload_records(responses: DataFrame, resources: Sequence[str] | None = None
         parsed = parsed.filter(F.col("resource").isin(*resources))
     extra = [F.try_variant_get(F.col("_v"), path, dtype).alias(name)
              for name, (path, dtype) in (envelope or {}).items()]
-    return (parsed.filter(F.col("reason").isNull())
-            .select(*CONTEXT, *extra, F.posexplode("_records").alias("ordinal", "record")))
+    records = F.when((F.size("_records") == 0) & F.col("resource").isin(*keep_empty), F.array(F.lit(None).cast("variant"))).otherwise(F.col("_records")) if keep_empty else F.col("_records")
+    # Rejects explode to a NULL ordinal and go afterwards: a filter on the reason itself would move below
+    # the parse and repeat it.
+    return (parsed.select(*CONTEXT, *extra, F.posexplode_outer(F.when(F.col("reason").isNull(), records)).alias("ordinal", "record"))
+            .filter(F.col("ordinal").isNotNull()))
 
 
 def read_payloads(responses: DataFrame) -> DataFrame:
