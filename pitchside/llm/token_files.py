@@ -24,7 +24,7 @@ from pitchside.llm import pieces
 from pitchside.llm.words import slices
 
 #: A shard ends with the text slice that brings it here; a longer document makes a longer shard.
-SHARD_TEXT_BYTES = 8 << 20
+SHARD_TEXT_BYTES = 24 << 20
 
 SHARD_SCHEMA = "part int, shard int, doc_ids binary, n_docs long, n_ids long, width int, ids binary, ends binary"
 _HEADER = struct.Struct("<QQB")
