@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.operators import checks, incremental
-from pitchside.plans import ingest, intermediate, quality, reports, runs
+from pitchside.plans import coverage, ingest, intermediate, quality, reports, runs, trends
 from pitchside.plans.models import RAW_TABLES, SHARED, Models
 from pitchside.schemas import (CLUSTER_KEYS, FREE_PLAN_CODES, PARTITION_SOURCE, RAW_AREAS, RAW_COMPETITIONS,
                                MATCH_STATUSES, RAW_MATCHES, RAW_PERSONS, RAW_STANDINGS, RAW_TEAMS, RAW_TOP_SCORERS,
@@ -149,6 +149,29 @@ def team_statistics(spark: SparkSession, root: str) -> DataFrame:
     return reports.team_statistics(m.fct_matches, m.dim_teams)
 
 
+def standings_by_matchday(spark: SparkSession, root: str) -> DataFrame:
+    return trends.standings_by_matchday(models(spark, root).fct_matches)
+
+
+def standings_movement(spark: SparkSession, root: str) -> DataFrame:
+    return trends.standings_movement(Warehouse(spark, root).table("raw_standings"))
+
+
+def scorer_progress(spark: SparkSession, root: str) -> DataFrame:
+    return trends.scorer_progress(Warehouse(spark, root).table("raw_top_scorers"))
+
+
+def match_results_by_round(spark: SparkSession, root: str) -> DataFrame:
+    """Knockout ties of the daily ingest and of the separate cup backfill."""
+    wh = Warehouse(spark, root)
+    return trends.match_results_by_round(wh.table("raw_matches").unionByName(wh.table("raw_cup_matches")))
+
+
+def player_season_statistics(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return trends.player_season_statistics(m.current_matches, m.dim_persons)
+
+
 # Data quality.
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -246,6 +269,17 @@ def ingest_scope(spark: SparkSession, root: str, codes=FREE_PLAN_CODES, competit
                                competition, season)
 
 
+def backfill_coverage(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return coverage.backfill_coverage(ingest_scope(spark, root), models(spark, root).fct_matches, wh.table("raw_teams"),
+                                      wh.table("raw_standings"), wh.table("raw_top_scorers"))
+
+
+def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.refetch_plan(landed(spark, root), _records(spark, root, "teams", "persons"),
+                                 Warehouse(spark, root).table("raw_persons"), models(spark, root).current_matches)
+
+
 def ingest_standings(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     return ingest.raw_columns(ingest.ingest_standings(

@@ -7,7 +7,7 @@ query).  Only the two snapshot tables are deduplicated here, keeping the latest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.json import parse_text
@@ -40,8 +40,8 @@ _TEAM = "id string, name string"
 _SCORE = "winner string, fullTime struct<home: string, away: string>, halfTime struct<home: string, away: string>"
 
 
-def stg_matches(raw_matches: DataFrame) -> DataFrame:
-    """One row per raw match row; re-stored ids and repeated rows stay."""
+def stg_matches(raw_matches: DataFrame, *extra: Column) -> DataFrame:
+    """One row per raw match row; re-stored ids and repeated rows stay.  ``extra`` columns go last."""
     comp = parse_text("competition", "id string, code string")
     season = parse_text("season", "startDate string")
     home, away = parse_text("home_team", _TEAM), parse_text("away_team", _TEAM)
@@ -60,7 +60,7 @@ def stg_matches(raw_matches: DataFrame) -> DataFrame:
         score["halfTime"]["home"].cast("long").alias("home_score_half"),
         score["halfTime"]["away"].cast("long").alias("away_score_half"),
         score["winner"].alias("winner"),
-        "goals", "bookings", "substitutions", "referees", "_ingested_at")
+        "goals", "bookings", "substitutions", "referees", "_ingested_at", *extra)
 
 
 def stg_teams(raw_teams: DataFrame) -> DataFrame:

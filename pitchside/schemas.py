@@ -69,7 +69,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "raw_top_scorers": RAW_TOP_SCORERS,
 }
 
-TABLE_SCHEMAS: dict[str, T.StructType] = {"api_responses": API_RESPONSES, **RAW_SCHEMAS}
+TABLE_SCHEMAS: dict[str, T.StructType] = {"api_responses": API_RESPONSES, "next_responses": API_RESPONSES,
+                                          "raw_cup_matches": RAW_MATCHES, **RAW_SCHEMAS}
 
 # Column that decides the day partition of each raw table: kick-off for matches, ingest time otherwise.
 PARTITION_SOURCE = {name: "_ingested_at" for name in RAW_SCHEMAS} | {"raw_matches": "utc_date"}
