@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.operators import checks, incremental
-from pitchside.plans import coverage, ingest, intermediate, quality, reports, runs, trends
+from pitchside.plans import coverage, ingest, intermediate, partial_runs, quality, reports, runs, trends
 from pitchside.plans.models import RAW_TABLES, SHARED, Models
 from pitchside.schemas import (CLUSTER_KEYS, FREE_PLAN_CODES, PARTITION_SOURCE, RAW_AREAS, RAW_COMPETITIONS,
                                MATCH_STATUSES, RAW_MATCHES, RAW_PERSONS, RAW_STANDINGS, RAW_TEAMS, RAW_TOP_SCORERS,
@@ -388,6 +388,25 @@ def ingest_run(spark: SparkSession, root: str) -> DataFrame:
     return runs.ingest_run(spark, responses, wh, runs.next_batch_micros(wh, responses))
 
 
+def ingest_resource(spark: SparkSession, root: str, resource: str = "persons", competition: str | None = None,
+                    season: int | None = None) -> DataFrame:
+    """What each raw table gained when one resource was ingested from the landing table."""
+    wh = _scratch_warehouse(spark, root, "ingest-resource")
+    return partial_runs.ingest_resource(spark, wh.table("api_responses"), wh, resource, competition, season)
+
+
+def apply_next_day(spark: SparkSession, root: str) -> DataFrame:
+    """Fact keys that the following day's responses inserted or replaced."""
+    wh = _scratch_warehouse(spark, root, "next-day")
+    return partial_runs.apply_responses(spark, wh.table("next_responses"), wh)
+
+
+def publish_valid_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Built, published and quarantined rows of each mart."""
+    wh = _scratch_warehouse(spark, root, "valid-marts")
+    return partial_runs.publish_valid_marts(Models(wh.table), wh, runs.version_of(0))
+
+
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Quality report of one transform build over the stored raw tables (marts published
     only if every check passes)."""

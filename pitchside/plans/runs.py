@@ -126,7 +126,7 @@ def ingest_run(spark: SparkSession, responses: DataFrame, wh: Warehouse, batch_m
     return wh.write_version(summary, "ingest_summary", version)
 
 
-def _fact_update(name: str, stored: DataFrame | None, models: Models) -> DataFrame:
+def fact_update(name: str, stored: DataFrame | None, models: Models) -> DataFrame:
     from pitchside.plans import marts
     if name == "fct_matches":
         return (incremental.incremental_fct_matches(stored, models.stg_matches) if stored is not None
@@ -162,7 +162,7 @@ def build_star_schema(spark: SparkSession, wh: Warehouse, version: str, block_on
         written[name] = wh.write_version(models.model(name), name, version, publish=False)
     for name in FACTS:
         stored = wh.table(name)
-        written[name] = wh.write_version(_fact_update(name, stored, models), name, version, publish=False)
+        written[name] = wh.write_version(fact_update(name, stored, models), name, version, publish=False)
 
     class Built(Models):
         def model(self, name: str) -> DataFrame:
@@ -249,7 +249,7 @@ def refresh_scope(spark: SparkSession, responses: DataFrame, wh: Warehouse, code
         stored = wh.table(name)
         if stored is None:
             continue
-        rebuilt = _fact_update(name, None, models)
+        rebuilt = fact_update(name, None, models)
         if name == "fct_match_events":
             kept = stored.join(changed, "match_id", "left_anti")
             fresh = rebuilt.join(changed, "match_id", "left_semi")
