@@ -2,12 +2,14 @@
 
 Equal sets are taken together first.  The rest are indexed by short runs of neighbouring members in
 the order of their hashes: two sets that differ in few members share many runs, while sets that have
-only a passage in common share hardly any.  An index list is kept in blocks by set size, so a set
-skips everything outside the sizes it can link with, then everything whose sketch differs too much,
-and is compared with the block that follows it and with the list's first document.  The first documents
-are compared first, and their answers carry over.  What links with one of them takes over its group.  Two
-sets whose distances from the same first document differ by more than a link allows cannot link, since
-the Jaccard distance obeys the triangle inequality.  What is left is compared member by member.
+only a passage in common share hardly any.
+
+Every set is compared with the first document of its index lists, and these answers carry over.  What
+links with a first document takes over its group, and needs no comparison within it.  Two sets whose
+distances from the same first document differ by more than a link allows cannot link, since the Jaccard
+distance obeys the triangle inequality.  For what is left, a list is cut into blocks by set size, and a set
+skips all blocks outside the sizes it can link with.  Within a block, bit tables of the members give a least
+number of differences for each two sets; those that may still link are compared member by member.
 """
 
 from __future__ import annotations
@@ -22,12 +24,15 @@ from pyspark.sql import functions as F
 from pitchside.llm.graphs import components, key_filter, may_hold, stored
 from pitchside.llm.words import mix, slices, words
 
-#: Neighbouring members in a run, runs kept of a large set, and sets in a block.
-RUN, RUNS, BLOCK = 4, 64, 16
+#: Neighbouring members in a run, and runs kept of a large set.
+RUN, RUNS = 4, 64
 
 #: The columns of a set's sketch, 64 bits each.
 SKETCH = ["s1", "s2"]
 
+#: The columns of a set's parities, 64 bits each.
+PARITY = [f"p{i}" for i in range(8)]
+
 
 def gram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Per text, the sorted hashes of its distinct runs of ``size`` words; a shorter text is one run."""
@@ -69,6 +74,13 @@ def sketch(members: np.ndarray) -> list[int]:
     return np.packbits(bits).view(np.int64).tolist()
 
 
+def parities(members: np.ndarray) -> list[int]:
+    """512 bits: whether an odd number of members falls on each.  Two sets differ in at least as many members
+    as their parities differ in bits."""
+    odd = np.bincount((members & np.uint64(511)).astype(np.int64), minlength=512).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).tolist()
+
+
 def sketch_limit(percent: int) -> int:
     """Bits in which linked sets may differ: five deviations over the average, so that a pair right at the
     threshold is missed a few times in a million, and a closer one less."""
@@ -77,6 +89,8 @@ def sketch_limit(percent: int) -> int:
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
+    bits = SKETCH + PARITY
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -84,10 +98,10 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                 key = pa.array([np.array([s.sum(), mix(s).sum()]).tobytes() if len(s) else None for s in sets], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), key,
                                                   pa.array([runs(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
-                                                  *(pa.array(x, pa.int64()) for x in np.array([sketch(s) for s in sets], np.int64).reshape(-1, 2).T)],
-                                                 ["doc_id", "n_shingles", "set_key", "runs", "s1", "s2"])
+                                                  *(pa.array(x, pa.int64()) for x in np.array([sketch(s) + parities(s) for s in sets], np.int64).reshape(-1, len(bits)).T)],
+                                                 ["doc_id", "n_shingles", "set_key", "runs", *bits])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, runs array<long>, s1 long, s2 long")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, runs array<long>, " + ", ".join(f"{b} long" for b in bits))
 
 
 def _members(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
@@ -120,6 +134,30 @@ def _compared(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return first.join(members.select(F.col("doc_id").alias("b"), F.col("members").alias("mb")), "b").select("a", "b", "ma", "mb").mapInArrow(run, "a long, b long, distance double, linked boolean")
 
 
+def _may_link(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in one list, from different groups, that sizes, bits and known distances allow to link.
+
+    One of the two is always outside the group of the list's first document, so only such sets look for others.
+    Blocks span twice the sizes that one set can link with, and a second cut is shifted by half a block: two
+    sets that can link share a block in one of the cuts.
+    """
+    step = F.log(F.col("n").cast("double")) / float(-np.log(percent / 100) + 1e-9)
+    entries = entries.withColumns({"cut0": F.floor(step / 2), "cut1": F.floor((step + 1) / 2), "is_open": F.col("component") != F.col("first_component")})
+    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+
+    def differing(columns: list[str]) -> Column:
+        return sum((F.bit_count(x(c).bitwiseXOR(y(c))) for c in columns), F.lit(0))
+
+    apart = (x("seen.a") == y("seen.a")) & (F.abs(x("seen.distance") - y("seen.distance")) > 1 - percent / 100 + 1e-9)
+    allowed = ((x("component") != y("component")) & (~y("is_open") | (x("a") < y("a")))
+               & (100 * F.least(x("n"), y("n")) >= percent * F.greatest(x("n"), y("n")))
+               & ((100 + percent) * differing(PARITY) <= (100 - percent) * (x("n") + y("n")))
+               & (differing(SKETCH) <= sketch_limit(percent)) & ~F.coalesce(apart, F.lit(False)))
+    cuts = [entries.filter("is_open").alias("x").join(entries.alias("y"), (x("run") == y("run")) & (x(cut) == y(cut)) & allowed)
+            .select(F.least(x("a"), y("a")).alias("a"), F.greatest(x("a"), y("a")).alias("b")) for cut in ("cut0", "cut1")]
+    return cuts[0].union(cuts[1]).distinct()
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links.
 
@@ -151,14 +189,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     answers = stored(_compared(firsts, members, percent), "answers")
     groups = components(answers.filter("linked").select("a", "b").unionByName(copies))
     seen = answers.groupBy("b").agg(F.min(F.struct("a", "distance")).alias("seen"))
-    known = groups.join(seen, F.col("id") == F.col("b"), "full").select(F.coalesce("id", "b").alias("a"), "component", "seen")
-
-    placed = shared.join(known, "a", "left").withColumn("component", F.coalesce("component", "a"))
-    block = F.collect_list(F.struct("a", "n", *SKETCH, "component", "seen")).over(in_list.orderBy("n", "a").rowsBetween(1, BLOCK))
-    apart = lambda x: F.coalesce((x.seen.a == F.col("seen.a")) & (F.abs(x.seen.distance - F.col("seen.distance")) > 1 - percent / 100 + 1e-9), F.lit(False))
-    is_open = lambda x: (x.component != F.col("component")) & (x.a != F.col("first.a")) & (F.col("a") != F.col("first.a")) & near(x) & ~apart(x)
-    rest = (placed.withColumn("block", block).select("a", F.explode(F.filter("block", is_open)).alias("x"))
-            .select(F.least("a", "x.a").alias("a"), F.greatest("a", "x.a").alias("b")).distinct())
+    known = (alone.select(F.col("doc_id").alias("a"), *PARITY).join(groups.withColumnRenamed("id", "a"), "a", "left")
+             .join(seen.withColumnRenamed("b", "a"), "a", "left").withColumn("component", F.coalesce("component", "a")))
+
+    placed = shared.join(known, "a").withColumn("first_component", F.min(F.struct("a", "component")).over(in_list)["component"])
+    rest = _may_link(stored(placed.drop("first"), "placed-entries"), percent).join(answers.select("a", "b"), ["a", "b"], "left_anti")
     linked = _compared(rest, members, percent).filter("linked").select("a", "b")
     reached = components(linked.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
     return (sets.select("doc_id", "n_shingles").join(reached, F.col("doc_id") == F.col("id"), "left")
