@@ -1,6 +1,6 @@
 """One row per key: the latest or the earliest by an ordering.
 
-Both are grouped ``max_by`` / ``min_by`` aggregates rather than a ``row_number`` window.
+Both are grouped aggregates rather than a ``row_number`` window.
 The aggregate runs a partial pass before the shuffle, so a key holding a large share of
 the rows is reduced to one row per map partition instead of being sorted whole in one
 task.  NULL keys form one group, as ``GROUP BY`` does.
@@ -24,11 +24,11 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: str = "_ingested
     Rows tied on ``order_by`` are resolved by comparing the rows column by column (NULL
     lowest), so the choice is the same on every run and every partitioning, and can be
     stated in SQL as ``ORDER BY order_by DESC, c1 DESC NULLS LAST, c2 DESC NULLS LAST, ...``.
+    Leaving out the last columns of ``df`` therefore changes no value of the others.
     """
-    order = F.struct(F.col(order_by), _row(df))
     return (df.groupBy(*[F.col(f"`{k}`") for k in keys])
-              .agg(F.max_by(_row(df), order).alias("_latest"))
-              .select("_latest.*"))
+              .agg(F.max(F.struct(F.col(order_by).alias("order"), _row(df).alias("row"))).alias("_latest"))
+              .select("_latest.row.*"))
 
 
 def earliest_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -52,8 +52,13 @@ def current_matches(stg_matches: DataFrame) -> DataFrame:
 
 
 def fct_matches(stg_matches: DataFrame, keep_ingested_at: bool = False) -> DataFrame:
+    """The current row of each match, chosen without reading the event and referee texts.
+
+    Those come after all columns of the fact, so they never decide which of its values win a tie.
+    """
     cols = FCT_MATCHES_COLUMNS + (["_ingested_at"] if keep_ingested_at else [])
-    return current_matches(stg_matches).select(*cols)
+    short = stg_matches.columns[:stg_matches.columns.index("winner") + 1]
+    return current_matches(stg_matches.select(*short, "_ingested_at")).select(*cols)
 
 
 FCT_STANDINGS_COLUMNS = ["standing_id", "competition_id", "season_year", "matchday", "type", "team_id",

@@ -88,7 +88,7 @@ class Models:
 
     @cached_property
     def fct_matches(self) -> DataFrame:
-        return self.current_matches.select(*marts.FCT_MATCHES_COLUMNS)
+        return marts.fct_matches(self.stg_matches)
 
     @cached_property
     def fct_standings(self) -> DataFrame:
@@ -128,4 +128,4 @@ INTERMEDIATE = ("int_match_events", "int_competition_seasons")
 DIMENSIONS = ("dim_areas", "dim_competitions", "dim_teams", "dim_persons", "dim_seasons")
 FACTS = ("fct_matches", "fct_standings", "fct_top_scorers", "fct_match_events")
 # Models over the largest table that many other models and checks read: worth writing once.
-SHARED = ("stg_matches", "current_matches")
+SHARED = ("stg_matches", "current_matches", "fct_matches")

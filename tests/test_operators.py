@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pitchside import jobs
 from pitchside.functions.keys import season_key, surrogate_key
 from pitchside.operators.checks import (check_accepted_values, check_not_null, check_unique,
                                         check_unique_combination)
@@ -14,6 +15,7 @@ from pitchside.operators.incremental import (DuplicateKeyError, high_water_mark,
 from pitchside.operators.joins import anti_join_keys
 from pitchside.operators.ranking import competition_rank, top_k_per_group
 from pitchside.operators.scope import delete_scope
+from pitchside.plans.marts import FCT_MATCHES_COLUMNS, current_matches, fct_matches
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -52,6 +54,21 @@ def test_latest_by_key_groups_nulls_and_breaks_ties_deterministically(spark):
     assert again == out
 
 
+def test_match_fact_and_events_take_the_same_row_of_a_tie(spark):
+    names = ["match_id", *[c for c in FCT_MATCHES_COLUMNS if c not in ("match_id", "winner")], "winner", "goals", "_ingested_at"]
+    rows = [(1, *["s"] * 12, winner, goals, ts(1)) for winner, goals in (("AWAY_TEAM", "[9]"), ("HOME_TEAM", "[1]"), (None, "[5]"))]
+    df = spark.createDataFrame(rows, ", ".join(f"{n} {'timestamp' if n == '_ingested_at' else 'string'}" for n in names))
+    assert fct_matches(df).first().winner == "HOME_TEAM"
+    assert current_matches(df).first().goals == "[1]"
+
+
+@pytest.mark.parametrize("report", [jobs.match_results, jobs.team_statistics])
+def test_match_reports_do_not_read_event_texts(spark, data_root, report):
+    plan = report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "home_team" in plan
+    assert not any(f"{c}#" in plan for c in ("goals", "bookings", "substitutions", "referees"))
+
+
 def test_earliest_by_key_uses_the_whole_order(spark):
     rows = [(1, ts(1), 9, 0, "late id"), (1, ts(1), 3, 1, "first"), (1, ts(0), 5, 0, "earliest")]
     df = spark.createDataFrame(rows, "id long, fetched_at timestamp, response_id long, ordinal int, v string")
