@@ -26,7 +26,7 @@ from pitchside.llm.words import slices
 #: A shard ends with the text slice that brings it here; a longer document makes a longer shard.
 SHARD_TEXT_BYTES = 24 << 20
 
-SHARD_SCHEMA = "part int, shard int, doc_ids binary, n_docs long, n_ids long, width int, ids binary, ends binary"
+SHARD_SCHEMA = "part int, before long, doc_ids binary, n_docs long, n_ids long, width int, ids binary, ends binary"
 _HEADER = struct.Struct("<QQB")
 _SAMPLE = 256
 
@@ -91,7 +91,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int, f
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = 2 if pieces.load_tokenizer(tokenizer).get_vocab_size() <= 1 << 16 else 4
-        part, shard = TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in slices(batch, size=SHARD_TEXT_BYTES):
                 ids, ends = pieces.encode(tokenizer, piece.column("text"), fold)
@@ -100,9 +100,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int, f
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, pa.schema([("doc_id", piece.schema.field("doc_id").type)])) as out:
                     out.write_batch(piece.select(["doc_id"]))
-                row = [part, shard, sink.getvalue().to_pybytes(), len(ends), len(ids), width, ids.tobytes(), EliasFano.encode(ends, len(ids)).to_bytes()]
-                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, (pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))], ["part", "shard", "doc_ids", "n_docs", "n_ids", "width", "ids", "ends"])
-                shard += 1
+                row = [part, before, sink.getvalue().to_pybytes(), len(ends), len(ids), width, ids.tobytes(), EliasFano.encode(ends, len(ids)).to_bytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, (pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))], ["part", "before", "doc_ids", "n_docs", "n_ids", "width", "ids", "ends"])
+                before += len(ids)
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(encode, SHARD_SCHEMA).write.parquet(path)
@@ -112,12 +112,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Read token files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and
     ``ids`` (little-endian unsigned 32-bit numbers) per document."""
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
-    sizes = shards.select("part", "shard", "n_ids")
-    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    within = F.coalesce(F.sum("n_ids").over(Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = (sizes.withColumn("within", within).join(parts.select("part", before.alias("before")), "part")
-              .select("part", "shard", (F.col("before") + F.col("within")).alias("start")))
+    parts = shards.groupBy("part").agg(F.sum("n_ids").alias("n"))
+    earlier = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One short row for each task that wrote, so it may go to every reader.
+    starts = F.broadcast(parts.select("part", earlier.alias("earlier")))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,5 +130,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                      pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(data)])],
                     ["doc_id", "start", "n_tokens", "ids"])
 
-    joined = shards.select("part", "shard", "doc_ids", "width", "ids", "ends").join(starts, ["part", "shard"])
+    joined = shards.join(starts, "part").select((F.col("earlier") + F.col("before")).alias("start"), "doc_ids", "width", "ids", "ends")
     return joined.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
