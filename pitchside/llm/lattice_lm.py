@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.words import Words, words
+from pitchside.llm.words import Words, slices, words
 
 #: Characters of text in a block, on average.
 BLOCK_CHARS = 12_000_000
@@ -27,54 +27,81 @@ BLOCK_CHARS = 12_000_000
 #: The share of the prior that falls to the end of a text.
 END_SHARE = 0.01
 
-#: Longer pieces are left out; eight bytes fit one machine word.
-PIECE_BYTES = 8
+#: Words are spelled in parts of about this many bytes, to bound a worker's memory; a longer word makes its own.
+SPELL_BYTES = 1 << 18
 
 _END = np.uint64(0)
 
 
 @lru_cache(maxsize=2)
 def load_pieces(ranks_path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and log probabilities of the vocabulary's pieces, sorted by key.
+    """The vocabulary's pieces as a tree of bytes: the steps between its nodes and each node's log probability.
 
-    A piece's weight is one over its place in the vocabulary, which is ordered by frequency.  Pieces
-    that differ only in case or a leading blank are one.  Some probability is left for a word's end.
+    Node 0 is the empty piece, and step k leads to node k + 1 from the node and byte in ``steps[k]``, which
+    ascend.  A node that only begins longer pieces has probability 0.  A piece's weight is one over its place
+    in the vocabulary, which is ordered by frequency.  Pieces that differ only in case or a leading blank are
+    one.  Some probability is left for a word's end.
     """
-    weights: dict[int, float] = {}
+    weights: dict[bytes, float] = {}
     with open(ranks_path, "rb") as lines:
         for token, rank in (line.split() for line in lines if line.strip()):
             piece = base64.b64decode(token).removeprefix(b" ").lower() or b" "
-            if len(piece) <= PIECE_BYTES:
-                key = int.from_bytes(piece, "big")
-                weights[key] = weights.get(key, 0) + 1 / (int(rank) + 10)
-    keys = np.array(sorted(weights), dtype=np.uint64)
-    values = np.array([weights[int(k)] for k in keys])
-    return keys, np.log(0.75 * values / values.sum())
+            weights[piece] = weights.get(piece, 0) + 1 / (int(rank) + 10)
+    nodes = sorted({piece[:n] for piece in weights for n in range(len(piece) + 1)}, key=lambda x: (len(x), x))
+    number = {node: i for i, node in enumerate(nodes)}
+    steps = np.array([number[node[:-1]] << 8 | node[-1] for node in nodes[1:]], dtype=np.int64)
+    values = np.array([weights.get(node, 0) for node in nodes])
+    with np.errstate(divide="ignore"):
+        return steps, np.log(0.75 * values / values.sum())
+
+
+def _spelled(text: np.ndarray, steps: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Log sums over all segmentations of words of one length, which are the columns of ``text``."""
+    size, count = text.shape
+    text = text.ravel()
+    # Follow the tree from every byte at once; whatever piece it passes leads from its first byte to the one after it.
+    begin, node, found = np.arange(len(text)), np.zeros(len(text), np.int64), []
+    stop = begin
+    while len(begin):
+        key = node << 8 | text[stop]
+        node = np.searchsorted(steps, key)
+        known = steps[np.minimum(node, len(steps) - 1)] == key
+        begin, stop, node = begin[known], stop[known] + count, node[known] + 1
+        piece = scores[node] > -np.inf
+        found.append((begin[piece], stop[piece], scores[node[piece]]))
+        inside = stop < len(text)
+        begin, stop, node = begin[inside], stop[inside], node[inside]
+    begin, stop, score = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(begin, kind="stable")
+    begin, stop, score = begin[order], stop[order], score[order]
+    forward = np.full((size + 1) * count, -np.inf)
+    forward[:count] = 0
+    cuts = np.searchsorted(begin, np.arange(size + 1) * count).tolist()
+    for a, b in zip(cuts, cuts[1:]):
+        forward[stop[a:b]] = np.logaddexp(forward[stop[a:b]], forward[begin[a:b]] + score[a:b])
+    return forward[-count:]
 
 
 def spelling(data: np.ndarray, start: np.ndarray, end: np.ndarray, ranks_path: str) -> np.ndarray:
     """Natural log of each word's probability, summed over all its segmentations."""
-    keys, scores = load_pieces(ranks_path)
+    steps, scores = load_pieces(ranks_path)
     data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
     length, out = end - start, np.empty(len(start))
     order = np.argsort(length, kind="stable")
     for same in np.split(order, np.flatnonzero(np.diff(length[order])) + 1) if len(order) else []:
         size = int(length[same[0]])
-        forward = np.full((size + 1, len(same)), -np.inf)
-        forward[0] = 0
-        for i in range(size):
-            key = np.zeros(len(same), dtype=np.uint64)
-            for j in range(i, min(size, i + PIECE_BYTES)):
-                key = (key << np.uint64(8)) | data[start[same] + j]
-                at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                known = np.flatnonzero(keys[at] == key)
-                forward[j + 1, known] = np.logaddexp(forward[j + 1, known], forward[i, known] + scores[at[known]])
-        out[same] = forward[size] + np.log(0.25)
+        count = max(1, SPELL_BYTES // size)
+        for part in (same[i:i + count] for i in range(0, len(same), count)):
+            out[part] = _spelled(data[start[part] + np.arange(size)[:, None]], steps, scores) + np.log(0.25)
     return out
 
 
-def _tokens(texts: pa.ChunkedArray) -> tuple[Words, np.ndarray]:
-    found = words(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts, lower=True)
+def _tokens(rows: pa.Table) -> tuple[Words, np.ndarray]:
+    """The words of a block's texts and the text of each; splitting takes a slice at a time, to bound memory."""
+    parts = [words(part.column("text").combine_chunks(), lower=True) for part in slices(rows)]
+    byte, word = (np.cumsum([0, *(len(x) for x in xs)]) for xs in ([p.data for p in parts], [p.hash for p in parts]))
+    found = Words(np.concatenate([p.data for p in parts]), np.concatenate([p.start + b for p, b in zip(parts, byte)]), np.concatenate([p.end + b for p, b in zip(parts, byte)]),
+                  np.concatenate([*(p.first[:-1] + w for p, w in zip(parts, word)), word[-1:]]), np.concatenate([p.hash for p in parts]))
     return found, found.text_of()
 
 
@@ -91,7 +118,7 @@ def score(docs: DataFrame, learn: Column, ranks_path: str, block_chars: int = BL
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"))
 
     def count(rows: pa.Table) -> pa.Table:
-        found, owner = _tokens(rows.column("text"))
+        found, owner = _tokens(rows)
         learned = rows.column("learn").to_numpy().astype(bool)
         order = np.argsort(found.hash)
         ordered = found.hash[order]
@@ -101,7 +128,7 @@ def score(docs: DataFrame, learn: Column, ranks_path: str, block_chars: int = BL
                          "word": np.append(ordered[first], _END).view(np.int64), "n": np.append(seen, learned.sum()).astype(np.int64)})
 
     def rate(rows: pa.Table, counts: pa.Table) -> pa.Table:
-        found, owner = _tokens(rows.column("text"))
+        found, owner = _tokens(rows)
         word = counts.column("word").to_numpy().view(np.uint64)
         order = np.argsort(word)
         word, c = word[order], counts.column("c").to_numpy()[order].astype(np.float64)
