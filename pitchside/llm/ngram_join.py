@@ -82,8 +82,8 @@ def parities(members: np.ndarray) -> list[int]:
 
 
 def sketch_limit(percent: int) -> int:
-    """Bits in which linked sets may differ: five deviations over the average, so that a pair right at the
-    threshold is missed a few times in a million, and a closer one less."""
+    """Bits in which sets that link hardly ever differ more: five deviations over the average.  It only tells
+    which sets to compare with the first of a list; the others are left to the exact bounds."""
     mean = 64 * (1 - percent / 100)
     return int(np.ceil(mean + 5 * mean ** 0.5))
 
@@ -135,7 +135,7 @@ def _compared(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_link(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in one list, from different groups, that sizes, bits and known distances allow to link.
+    """Pairs of sets in one list, from different groups, that sizes, parities and known distances allow to link.
 
     One of the two is always outside the group of the list's first document, so only such sets look for others.
     Blocks span twice the sizes that one set can link with, and a second cut is shifted by half a block: two
@@ -145,14 +145,12 @@ def _may_link(entries: DataFrame, percent: int) -> DataFrame:
     entries = entries.withColumns({"cut0": F.floor(step / 2), "cut1": F.floor((step + 1) / 2), "is_open": F.col("component") != F.col("first_component")})
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
 
-    def differing(columns: list[str]) -> Column:
-        return sum((F.bit_count(x(c).bitwiseXOR(y(c))) for c in columns), F.lit(0))
-
+    differing = sum((F.bit_count(x(c).bitwiseXOR(y(c))) for c in PARITY), F.lit(0))
     apart = (x("seen.a") == y("seen.a")) & (F.abs(x("seen.distance") - y("seen.distance")) > 1 - percent / 100 + 1e-9)
     allowed = ((x("component") != y("component")) & (~y("is_open") | (x("a") < y("a")))
                & (100 * F.least(x("n"), y("n")) >= percent * F.greatest(x("n"), y("n")))
-               & ((100 + percent) * differing(PARITY) <= (100 - percent) * (x("n") + y("n")))
-               & (differing(SKETCH) <= sketch_limit(percent)) & ~F.coalesce(apart, F.lit(False)))
+               & ((100 + percent) * differing <= (100 - percent) * (x("n") + y("n")))
+               & ~F.coalesce(apart, F.lit(False)))
     cuts = [entries.filter("is_open").alias("x").join(entries.alias("y"), (x("run") == y("run")) & (x(cut) == y(cut)) & allowed)
             .select(F.least(x("a"), y("a")).alias("a"), F.greatest(x("a"), y("a")).alias("b")) for cut in ("cut0", "cut1")]
     return cuts[0].union(cuts[1]).distinct()
@@ -193,7 +191,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
              .join(seen.withColumnRenamed("b", "a"), "a", "left").withColumn("component", F.coalesce("component", "a")))
 
     placed = shared.join(known, "a").withColumn("first_component", F.min(F.struct("a", "component")).over(in_list)["component"])
-    rest = _may_link(stored(placed.drop("first"), "placed-entries"), percent).join(answers.select("a", "b"), ["a", "b"], "left_anti")
+    rest = _may_link(stored(placed.drop("first", *SKETCH), "placed-entries"), percent).join(answers.select("a", "b"), ["a", "b"], "left_anti")
     linked = _compared(rest, members, percent).filter("linked").select("a", "b")
     reached = components(linked.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
     return (sets.select("doc_id", "n_shingles").join(reached, F.col("doc_id") == F.col("id"), "left")
