@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pitchside.llm.graphs import components, key_filter, may_hold, stored
 from pitchside.llm.words import mix, slices, words
 
-#: Neighbouring members in a run, and runs kept of a large set.
+#: Neighbouring members in a run at most, and runs kept of a large set at least.
 RUN, RUNS = 4, 64
 
 #: The columns of a set's sketch, 64 bits each.
@@ -50,17 +50,28 @@ def gram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def runs(members: np.ndarray) -> np.ndarray:
+def run_sizes(percent: int) -> tuple[int, int]:
+    """Members in a run, and runs kept of a large set, for sets that link at ``percent``.
+
+    The members that only one of two sets has cut the circle of common ones into arcs.  Some arc is at least as
+    long as there are common members for each other one, so two linked sets share a run of that length.  Of
+    large sets, about 26 shared runs are kept on average even at the threshold.
+    """
+    length = RUN if percent >= 100 else min(RUN, -(-percent // (100 - percent)))
+    return length, max(RUNS, int(np.ceil(26 / (percent / 100) ** length)))
+
+
+def runs(members: np.ndarray, length: int = RUN, kept: int = RUNS) -> np.ndarray:
     """Hashes of the set's runs, taken in a circle.  Small sets keep all; of a larger one those with
-    the smallest hashes stay, about ``RUNS`` of them, so that similar sets keep the same ones."""
+    the smallest hashes stay, about ``kept`` of them, so that similar sets keep the same ones."""
     n = len(members)
     if n == 0:
         return members
-    circle = np.resize(members, n + RUN - 1)
+    circle = np.resize(members, n + length - 1)
     total = np.zeros(n, dtype=np.uint64)
-    for k in range(RUN):
+    for k in range(length):
         total = mix(total * np.uint64(0x9E3779B97F4A7C15) + circle[k:k + n])
-    return np.unique(total if n <= RUNS else total[total < np.uint64(2**64 // n * RUNS)])
+    return np.unique(total if n <= kept else total[total < np.uint64(2**64 // n * kept)])
 
 
 def sketch(members: np.ndarray) -> list[int]:
@@ -88,8 +99,8 @@ def sketch_limit(percent: int) -> int:
     return int(np.ceil(mean + 5 * mean ** 0.5))
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
-    bits = SKETCH + PARITY
+def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    bits, (length, kept) = SKETCH + PARITY, run_sizes(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +108,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                 sets = gram_sets(part.column("text"), size)
                 key = pa.array([np.array([s.sum(), mix(s).sum()]).tobytes() if len(s) else None for s in sets], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), key,
-                                                  pa.array([runs(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                                                  pa.array([runs(s, length, kept).view(np.int64) for s in sets], pa.list_(pa.int64())),
                                                   *(pa.array(x, pa.int64()) for x in np.array([sketch(s) + parities(s) for s in sets], np.int64).reshape(-1, len(bits)).T)],
                                                  ["doc_id", "n_shingles", "set_key", "runs", *bits])
 
@@ -164,7 +175,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     named = docs.filter(F.col("doc_id").isNotNull())
-    sets = stored(_sets(docs, size), "gram-sets")
+    sets = stored(_sets(docs, size, percent), "gram-sets")
     usable = sets.filter(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull())
     same = usable.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
     copies = usable.select("doc_id", "set_key").join(same.filter("copies > 1"), "set_key").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
