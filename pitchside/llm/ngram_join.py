@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.graphs import components, key_filter, may_hold, stored
@@ -180,19 +180,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     same = usable.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
     copies = usable.select("doc_id", "set_key").join(same.filter("copies > 1"), "set_key").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
     alone = usable.join(same.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    entries = alone.select(F.explode("runs").alias("run"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), *SKETCH)
+    entries = alone.select(F.explode("runs").alias("run"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"))
 
     # Lists of one set are of no use, and most are; the others are kept with their first document.
-    first = F.struct("a", "n", *SKETCH)
-    in_list = Window.partitionBy("run")
-    shared = stored(entries.withColumns({"first": F.min(first).over(in_list), "others": F.count("*").over(in_list) - 1}).filter("others > 0").drop("others"), "index-lists")
-
-    def near(x: Column) -> Column:
-        """Whether sizes and sketches allow a link with another entry."""
-        differ = sum((F.bit_count(F.col(s).bitwiseXOR(x[s])) for s in SKETCH), F.lit(0))
-        return (100 * F.least(x.n, F.col("n")) >= percent * F.greatest(x.n, F.col("n"))) & (differ <= sketch_limit(percent))
-
-    firsts = shared.filter((F.col("first.a") != F.col("a")) & near(F.col("first"))).select(F.col("first.a").alias("a"), F.col("a").alias("b")).distinct()
+    lists = entries.groupBy("run").agg(F.min("a").alias("first"), F.count("*").alias("sets")).filter("sets > 1").drop("sets")
+    shared = stored(entries.join(lists, "run"), "index-lists")
+
+    # Sizes and sketches tell which sets are worth comparing with the first one.
+    x, y = (alone.select(F.col("doc_id").alias(k), F.struct("n_shingles", *SKETCH).alias(f"of_{k}")) for k in "ab")
+    of_a, of_b = F.col("of_a"), F.col("of_b")
+    differ = sum((F.bit_count(of_a[s].bitwiseXOR(of_b[s])) for s in SKETCH), F.lit(0))
+    near = (100 * F.least(of_a.n_shingles, of_b.n_shingles) >= percent * F.greatest(of_a.n_shingles, of_b.n_shingles)) & (differ <= sketch_limit(percent))
+    firsts = shared.filter("first != a").select(F.col("first").alias("a"), F.col("a").alias("b")).distinct().join(x, "a").join(y, "b").filter(near).select("a", "b").distinct()
     wanted = key_filter(shared.select("a").distinct(), "a")
     members = stored(_members(named, size, wanted), "members")
     answers = stored(_compared(firsts, members, percent), "answers")
@@ -201,8 +200,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     known = (alone.select(F.col("doc_id").alias("a"), *PARITY).join(groups.withColumnRenamed("id", "a"), "a", "left")
              .join(seen.withColumnRenamed("b", "a"), "a", "left").withColumn("component", F.coalesce("component", "a")))
 
-    placed = shared.join(known, "a").withColumn("first_component", F.min(F.struct("a", "component")).over(in_list)["component"])
-    rest = _may_link(stored(placed.drop("first", *SKETCH), "placed-entries"), percent).join(answers.select("a", "b"), ["a", "b"], "left_anti")
+    heads = (shared.filter("a = first").select("run", "first").distinct().join(groups.withColumnRenamed("id", "first"), "first", "left")
+             .select("run", F.coalesce("component", "first").alias("first_component")))
+    placed = shared.join(known, "a").join(heads, "run")
+    rest = _may_link(stored(placed.drop("first"), "placed-entries"), percent).join(answers.select("a", "b"), ["a", "b"], "left_anti")
     linked = _compared(rest, members, percent).filter("linked").select("a", "b")
     reached = components(linked.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
     return (sets.select("doc_id", "n_shingles").join(reached, F.col("doc_id") == F.col("id"), "left")
