@@ -1,11 +1,10 @@
 """Remove long passages that an earlier document already has.
 
-Documents are parsed against those before them, as relative Lempel-Ziv coding does.  Every run of
-``span`` words has an anchor, its smallest hash of ``ANCHOR`` words; equal runs have equal anchors.
-The runs around one anchor make a reference block, and a document is factored against every block
-whose anchor it shares with another document; other blocks cannot hold a long factor.  Neighbouring
-runs found in the blocks join to factors, and the runs across a factor's ends are looked up like all
-others, so a factor reaches exactly as far as the repeated text.
+Every run of ``span`` words is hashed, and a run that a document with a smaller id has too is removed.
+Runs are looked up one by one instead of growing long factors greedily, since a greedy factor can end
+inside another repeated passage and hide the runs across its end.  Every run has an anchor, its smallest
+hash of ``ANCHOR`` words; equal runs have equal anchors, so only runs whose anchor is in several
+documents are grouped by their hashes.
 """
 
 from __future__ import annotations
