@@ -47,16 +47,15 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words in three-word windows that occur at least twice.
 
-    Each window becomes one number, its hash before its position.  Sorting them brings equal
+    Each window becomes its 64-bit hash and its position.  Sorting them brings equal
     windows together in n log n steps, however repetitive the text is.
     """
     def count(n: Column) -> Column:
-        packed = F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: _pack(words, i, n))
-        return _let(F.array_sort(packed), lambda s: covered(F.array_sort(F.transform(F.filter(s, lambda x, k: twin(s, x, k, n)), lambda x: x % n))))
+        windows = F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: _window(words, i))
+        return _let(F.sort_array(windows), lambda s: covered(F.array_sort(F.transform(F.filter(s, lambda x, k: twin(s, x, k)), lambda x: x.at))))
 
-    def twin(s: Column, x: Column, k: Column, n: Column) -> Column:
-        window = _div(x, n)
-        return ((k > 0) & (_div(F.get(s, k - 1), n) == window)) | F.coalesce(_div(F.get(s, k + 1), n) == window, F.lit(False))
+    def twin(s: Column, x: Column, k: Column) -> Column:
+        return ((k > 0) & (F.get(s, k - 1).hash == x.hash)) | F.coalesce(F.get(s, k + 1).hash == x.hash, F.lit(False))
 
     def covered(positions: Column) -> Column:
         none = F.struct(F.lit(0).cast("long").alias("words"), F.lit(-3).cast("long").alias("last"))
@@ -65,13 +64,9 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(_let(F.size(words).cast("long") - 2, count))
 
 
-def _div(a: Column, b: Column) -> Column:
-    return F.call_function("div", a, b)
-
-
-def _pack(words: Column, i: Column, n: Column) -> Column:
+def _window(words: Column, i: Column) -> Column:
     at = i.cast("int")
-    return F.pmod(F.xxhash64(F.get(words, at), F.get(words, at + 1), F.get(words, at + 2)), _div(F.lit(1 << 62), n)) * n + i
+    return F.struct(F.xxhash64(F.get(words, at), F.get(words, at + 1), F.get(words, at + 2)).alias("hash"), i.alias("at"))
 
 
 def measurements(text: Column) -> Column:
