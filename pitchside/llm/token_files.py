@@ -4,8 +4,7 @@ A shard holds whole documents in ascending ``doc_id`` order: ``ids`` is their co
 in the narrowest unsigned type that fits the vocabulary, and ``ends`` is the increasing list of
 their end positions.  Elias-Fano coding splits each end into low bits, stored as they are, and a
 high part, stored as the gaps between set bits; it takes about two bits a document more than the
-low bits.  Positions of every 256th set bit let a reader find one document's boundary without
-decoding the others.  Shards are rows of Parquet files, so any Spark file system can hold them and
+low bits.  Reading a shard decodes its whole list of ends.  Shards are rows of Parquet files, so any Spark file system can hold them and
 a failed task's output never shows.
 """
 
