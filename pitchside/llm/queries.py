@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import byte_bpe, embedding_dedup, lattice_lm, ngram_join, packing, quality_model, quality_rules, substring_dedup, token_files
+from pitchside.llm import alignment, byte_bpe, chat, chat_repair, embedding_dedup, lattice_lm, license_scan, ngram_join, packing, quality_model, quality_rules, substring_dedup, token_files
+from pitchside.llm.graphs import stored
 from pitchside.session import fresh_dir
 
 #: The id that closes a document in encoded text.
@@ -90,3 +91,42 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def similar_texts(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return ngram_join.similar_documents(table(spark, root, "documents"), size=4, percent=85)
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Groups and links of two tokenizers' ids in every document, rated by how many documents have each link."""
+    aligned = alignment.align(table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = alignment.add_counts(stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repaired_conversations(messages: DataFrame) -> DataFrame:
+    """Faults, edits and a digest of the mended messages of every conversation."""
+    found = stored(chat_repair.find_faults(messages), "message-faults")
+    plans = stored(chat_repair.plan_repairs(found), "repair-plans")
+    line = F.struct("seq", F.concat("role", F.lit(":"), "text").alias("line"))
+    told = (chat_repair.apply_repairs(found, plans).groupBy(F.col("conv_id").alias("told_id"))
+            .agg(F.sha2(F.array_join(F.array_sort(F.collect_list(line)).getField("line"), "\n"), 256).alias("sha256")))
+    digest = F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")
+    return plans.join(told, F.col("conv_id").eqNullSafe(F.col("told_id")), "left").select("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", digest)
+
+
+def formatted_conversations(events: DataFrame) -> DataFrame:
+    """Digests of every conversation of an event log, as read back from its rendered form."""
+    rendered = chat.render(chat.fold_events(events))
+    turns = chat.read_turns(F.col("formatted"))
+    loss = chat.read_loss_text(F.col("formatted"), F.col("loss_spans"))
+    said = F.array_join(F.transform(turns, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return rendered.select("conv_id", F.size(turns).cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"), F.length(loss).cast("long").alias("loss_chars"),
+                           F.sha2(loss, 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses named in every document; the score is the share of words that belong to a detection."""
+    found = license_scan.scan(table(spark, root, "documents"))
+    starts, named = F.transform("phrases", lambda s: s["start"]), F.transform("phrases", lambda s: s["label"])
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    score = F.when(F.col("n_words") > 0, license_scan.covered_words(F.col("licenses")) / F.col("n_words")).otherwise(0.0)
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+                        listed(named).alias("base_labels"), listed(F.concat(named, F.transform("licenses", lambda s: s["label"]))).alias("labels"), score.cast("double").alias("score"))
