@@ -11,29 +11,33 @@ fit one machine: documents stay in blocks, every block asks for its own pairs, a
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.llm import pieces
 from pitchside.llm.graphs import stored
 from pitchside.llm.pieces import load_tokenizer
 from pitchside.llm.words import SPACE, buffers, slices
 
 #: Bytes of text in a block; a block's pairs and their counts are held by one task.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
+
+#: Text that shares its distinct words; the more, the fewer are encoded again.
+SLICE_BYTES = 16 << 20
 
 _COUNTS = "n_a long, n_b long, n_groups long, n_links long"
 
 
 @lru_cache(maxsize=2)
-def byte_level_tokens(path: str) -> tuple[bytes, ...]:
+def byte_level_tokens(path: str) -> pa.Array:
     """The bytes of every id of a byte-level vocabulary.
 
     Its entries write printable Latin-1 bytes as themselves and the others, in order, from U+0100 on.
@@ -42,7 +46,7 @@ def byte_level_tokens(path: str) -> tuple[bytes, ...]:
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     tokenizer = load_tokenizer(path)
     entries = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
-    return tuple(bytes(byte_of[c] for c in entry) if all(c in byte_of for c in entry) else entry.encode() for entry in entries)
+    return pa.array([bytes(byte_of[c] for c in entry) if all(c in byte_of for c in entry) else entry.encode() for entry in entries], pa.large_binary())
 
 
 @lru_cache(maxsize=2)
@@ -52,15 +56,28 @@ def load_pieces(path: str):
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     entry = lambda i: bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
-    return model, tuple(entry(i) for i in range(model.get_piece_size()))
+    return model, pa.array([entry(i) for i in range(model.get_piece_size())], pa.large_binary())
+
+
+def common_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the tokens of both lists end together, as the number of tokens of each list up to there; both start at 0."""
+    index_a, index_b = ({end: i for i, end in enumerate(ends.tolist(), 1)} for ends in (ends_a, ends_b))
+    both = sorted(index_a.keys() & index_b.keys())
+    return (np.array([0, *map(index.__getitem__, both)], np.int64) for index in (index_a, index_b))
+
 
+def _spell(ids: np.ndarray, first: np.ndarray, token_bytes: pa.Array, words: pa.Array) -> np.ndarray:
+    """Whether the ids of each word, which begin at ``first``, stand for its very bytes."""
+    _, ends, data = token_bytes.take(pa.array(ids)).buffers()
+    starts = np.frombuffer(ends, np.int64)[first] if len(ids) else np.zeros(len(first), np.int64)
+    spelled = pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(starts), data])
+    return pc.equal(spelled, words.cast(pa.large_binary())).to_numpy(zero_copy_only=False)
 
-def common_groups(a: Sequence[int], b: Sequence[int], bytes_a: Sequence[bytes], bytes_b: Sequence[bytes]) -> list[tuple[Sequence[int], Sequence[int]]]:
-    """Cut two id lists that stand for the same bytes at every place where a token ends in both."""
-    index_a = {end: i for i, end in enumerate(accumulate(len(bytes_a[x]) for x in a), 1)}
-    index_b = {end: i for i, end in enumerate(accumulate(len(bytes_b[x]) for x in b), 1)}
-    cuts = [(0, 0), *((index_a[end], index_b[end]) for end in sorted(index_a.keys() & index_b.keys()))]
-    return [(a[i:k], b[j:m]) for (i, j), (k, m) in zip(cuts, cuts[1:])]
+
+def _counted(ids: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids of each group with the times they occur in it."""
+    keys, times = np.unique(group << 32 | ids, return_counts=True)
+    return keys >> 32, keys & 0xFFFFFFFF, times
 
 
 class _Words:
@@ -69,26 +86,44 @@ class _Words:
     def __init__(self, words: pa.Array, path_a: str, path_b: str):
         texts = words.to_pylist()
         (model, bytes_b), bytes_a = load_pieces(path_b), byte_level_tokens(path_a)
-        ids_a = [x.ids for x in load_tokenizer(path_a).encode_batch_fast(texts, add_special_tokens=False)]
+        a, first_a = pieces.encode(path_a, words)
         # The model puts a blank before what it encodes, and nothing before an empty text.
-        ids_b = [ids if text != " " else [model.piece_to_id("▁")] for text, ids in zip(texts, model.encode([x[1:] for x in texts], num_threads=1))]
-        self.groups, counts, pairs, times, ends = [], [], [], [], []
-        for text, a, b in zip(texts, ids_a, ids_b):
-            whole = b"".join(bytes_a[x] for x in a) == b"".join(bytes_b[x] for x in b) == text.encode()
-            groups = common_groups(a, b, bytes_a, bytes_b) if whole else []
-            links = Counter()
-            for x, y in groups:
-                several = Counter(y)
-                for i, n in Counter(x).items():
-                    for j, m in several.items():
-                        links[i << 32 | j] += n * m
-            self.groups.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-            counts.append((len(a), len(b), len(groups), links.total(), not whole))
-            pairs.extend(links.keys())
-            times.extend(links.values())
-            ends.append(len(pairs))
-        self.counts = np.array(counts, np.int64).reshape(-1, 5)
-        self.pairs, self.times, self.first = np.array(pairs, np.int64), np.array(times, np.int64), np.append(0, ends).astype(np.int64)
+        lists = [ids if text != " " else [model.piece_to_id("▁")] for text, ids in zip(texts, model.encode([x[1:] for x in texts], num_threads=1))]
+        first_b = np.append(0, np.cumsum([len(x) for x in lists], dtype=np.int64))
+        a, b = a.astype(np.int64), np.fromiter(chain.from_iterable(lists), np.int64, first_b[-1])
+        size_a, size_b = np.diff(first_a), np.diff(first_b)
+        whole = _spell(a, first_a, bytes_a, words) & _spell(b, first_b, bytes_b, words)
+        a, b, size_a, size_b = a[np.repeat(whole, size_a)], b[np.repeat(whole, size_b)], size_a * whole, size_b * whole
+        length_a, length_b = (pc.binary_length(x).to_numpy() for x in (bytes_a, bytes_b))
+        cut_a, cut_b = common_ends(np.cumsum(length_a[a]), np.cumsum(length_b[b]))
+        groups = np.arange(len(cut_a) - 1)
+        of_a, of_b = np.repeat(groups, np.diff(cut_a)), np.repeat(groups, np.diff(cut_b))
+        self.first_group = np.searchsorted(cut_a, np.append(0, np.cumsum(size_a)))
+        links = np.append(0, np.cumsum(np.diff(cut_a) * np.diff(cut_b)))[self.first_group]
+        self.counts = np.stack([size_a, size_b, np.diff(self.first_group), np.diff(links), ~whole], axis=1).astype(np.int64)
+
+        # Every distinct id of A in a group with every distinct id of B in it.
+        (group_a, id_a, times_a), (group_b, id_b, times_b) = _counted(a, of_a), _counted(b, of_b)
+        begin_b = np.searchsorted(group_b, np.arange(len(groups) + 1))
+        partners = np.diff(begin_b)[group_a]
+        left = np.repeat(np.arange(len(id_a)), partners)
+        right = np.repeat(begin_b[group_a] - (np.cumsum(partners) - partners), partners) + np.arange(len(left))
+        self.pairs, self.times = id_a[left] << 32 | id_b[right], times_a[left] * times_b[right]
+        self.first = np.searchsorted(group_a[left], self.first_group)
+
+        # Written out: a group's ids of A, then those of B; each id is followed by the mark that closes it.
+        ids, marks = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ",")
+        ids[np.arange(len(a)) + cut_b[of_a]], ids[np.arange(len(b)) + cut_a[of_b + 1]] = a, b
+        marks[cut_a[1:] + cut_b[:-1] - 1], marks[cut_a[1:] + cut_b[1:] - 1] = "|", ";"
+        _, ends, data = pc.binary_join_element_wise(pa.array(ids).cast(pa.large_string()), pa.array(marks, pa.large_string()), pa.scalar("", pa.large_string())).buffers()
+        starts = np.frombuffer(ends, np.int64)[(cut_a + cut_b)[self.first_group]] if len(ids) else np.zeros(len(texts) + 1, np.int64)
+        self.written = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(starts), data])
+
+    def write(self, which: np.ndarray, first: np.ndarray) -> pa.Array:
+        """The groups of every text, whose words are ``which``."""
+        _, ends, data = self.written.take(pa.array(which)).buffers()
+        starts = np.frombuffer(ends, np.int64)[first] if len(which) else np.zeros(len(first), np.int64)
+        return pc.utf8_rtrim(pa.Array.from_buffers(pa.large_string(), len(first) - 1, [None, pa.py_buffer(starts), data]), ";")
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -124,7 +159,7 @@ def align(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, seen = TaskContext.get().partitionId() << 24, 0
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE_BYTES):
                 words, first = _cut(part.column("text"))
                 coded = words.dictionary_encode()
                 which, known = coded.indices.to_numpy(), _Words(coded.dictionary, path_a, path_b)
@@ -134,17 +169,17 @@ def align(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
                 totals = sums[first[1:]] - sums[first[:-1]]
                 empty = (totals[:, 4] > 0) | (np.diff(buffers(part.column("text"))[1]) == 0)
                 totals[empty] = 0
-                groups = ["" if none else ";".join(known.groups[w] for w in which[a:b].tolist()) for none, a, b in zip(empty, first, first[1:])]
+                groups = pc.if_else(pa.array(empty), "", known.write(which, first)).cast(pa.string())
                 # The links of every word of every text, added up by text and pair.
                 which, owner = which[~empty[owner]], owner[~empty[owner]]
                 n = np.diff(known.first)[which]
                 at = np.repeat(known.first[which] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-                pairs, pair = np.unique(known.pairs[at], return_inverse=True)
-                keys, key = np.unique(np.repeat(owner, n) * max(1, len(pairs)) + pair, return_inverse=True)
+                pairs, pair = np.unique(known.pairs, return_inverse=True)
+                keys, key = np.unique(np.repeat(owner, n) * max(1, len(pairs)) + pair[at], return_inverse=True)
                 times = np.bincount(key, known.times[at], len(keys)).astype(np.int64)
                 per_text = np.bincount(keys // max(1, len(pairs)), minlength=len(size))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), *(pa.array(totals[:, i]) for i in range(4)), pa.array(groups, pa.string()),
+                    [part.column("doc_id"), *(pa.array(totals[:, i]) for i in range(4)), groups,
                      _lists(pairs[keys % max(1, len(pairs))], per_text), _lists(times, per_text), pa.array(np.full(len(size), block + seen // BLOCK_BYTES))],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times", "block"])
                 seen += part.column("text").nbytes
@@ -154,9 +189,16 @@ def align(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
 
 
 def pair_counts(aligned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct pairs of each block, and for each pair of the corpus the number of documents that link it
+    """The pairs of each block, and for each pair of the corpus the number of documents that link it
     (``documents``) and whether no other pair with the same id of A is linked in more (``best``)."""
-    asked = stored(aligned.select("block", F.explode("pairs").alias("pair")).groupBy("block", "pair").agg(F.count("*").alias("n")), "pairs")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch.column("block").to_numpy()
+            for block in np.unique(blocks).tolist():
+                pairs, n = np.unique(batch.column("pairs").filter(pa.array(blocks == block)).flatten().to_numpy(), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), block)), pa.array(pairs), pa.array(n)], ["block", "pair", "n"])
+
+    asked = stored(aligned.select("block", "pairs").mapInArrow(count, "block long, pair long, n long"), "pairs")
     counted = asked.groupBy("pair").agg(F.sum("n").alias("documents"))
     # One id of A has at most as many pairs as B has ids.
     of_a = Window.partitionBy(F.shiftright("pair", 32))

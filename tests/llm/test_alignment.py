@@ -13,7 +13,8 @@ FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 def by_hand(text, path_a, path_b):
     """The groups of one text, from the tokens of the whole text."""
-    bytes_a, (model, bytes_b) = alignment.byte_level_tokens(path_a), alignment.load_pieces(path_b)
+    model, bytes_b = alignment.load_pieces(path_b)
+    bytes_a, bytes_b = alignment.byte_level_tokens(path_a).to_pylist(), bytes_b.to_pylist()
     a, b = alignment.load_tokenizer(path_a).encode(" " + text, add_special_tokens=False).ids, model.encode(text)
     if not text or b"".join(bytes_a[i] for i in a) != (" " + text).encode() or b"".join(bytes_b[i] for i in b) != (" " + text).encode():
         return []
