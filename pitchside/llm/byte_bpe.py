@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.llm.graphs import stored
+
 #: How the vocabularies split text before the merges: contractions, letters, digits, other marks,
 #: white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,47 +64,50 @@ def _map_rows(df: DataFrame, row, schema: str) -> DataFrame:
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> DataFrame:
     """Return ``doc_id`` and ``ids`` (little-endian unsigned 32-bit numbers) for every row.
 
-    A null text is an empty one and has no ids.  Documents longer than a chunk need distinct ids;
-    shorter ones may repeat or lack theirs.
+    A null text is an empty one and has no ids.  Ids may repeat or be null: the chunks of
+    a long text are put together by a number of its own.
     """
     def to_ids(text: str | None) -> bytes:
         import numpy as np
 
         return np.asarray(load_encoding(ranks_path, pattern).encode_ordinary(text or ""), dtype="<u4").tobytes()
 
-    def cut(doc_id, text):
+    def cut(row, text):
         for part, start in enumerate(range(0, len(text), chunk)):
-            yield doc_id, part, text[start:start + chunk + overlap]
+            yield row, part, text[start:start + chunk + overlap]
 
-    def ends(doc_id, part, text):
+    def ends(row, part, text):
         found = boundaries(text, pattern)
-        yield doc_id, part, [0, *(x for x in found if 0 < x < overlap)] if part == 0 else [x for x in found if x < overlap], [x - chunk for x in found if x >= chunk]
+        yield row, part, [0, *(x for x in found if 0 < x < overlap)] if part == 0 else [x for x in found if x < overlap], [x - chunk for x in found if x >= chunk]
 
-    def encode_stretch(doc_id, stretch, begin, texts, tail):
+    def encode_stretch(row, stretch, begin, texts, tail):
         # Whole chunks up to the seam that ends the stretch; the last chunk adds its overlap.
         text = "".join(t[:chunk] for t in texts) + texts[-1][chunk:]
         stop = len(text) if tail is None else (len(texts) * chunk + tail)
-        yield doc_id, stretch, to_ids(text[begin:stop])
+        yield row, stretch, to_ids(text[begin:stop])
 
-    def join(doc_id, parts):
-        yield doc_id, b"".join(parts)
+    def join(row, parts):
+        yield row, b"".join(parts)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
     short = _map_rows(rows.filter(~is_long), lambda doc_id, text: [(doc_id, to_ids(text))], "doc_id long, ids binary")
-    chunks = _map_rows(rows.filter(is_long), cut, "doc_id long, part int, text string").repartition("doc_id", "part")
-    order = Window.partitionBy("doc_id").orderBy("part")
+    # Written, so that each text keeps its number when tasks run again.
+    long_rows = stored(rows.filter(is_long).withColumn("row", F.monotonically_increasing_id()), "long-texts")
+    chunks = _map_rows(long_rows.select("row", "text"), cut, "row long, part int, text string").repartition("row", "part")
+    order = Window.partitionBy("row").orderBy("part")
     common = F.array_min(F.array_intersect("head", F.lag("tail").over(order)))
-    seams = (_map_rows(chunks, ends, "doc_id long, part int, head array<int>, tail array<int>")
-             .select("doc_id", "part", F.when(F.col("part") == 0, 0).otherwise(common).alias("seam"))
+    seams = (_map_rows(chunks, ends, "row long, part int, head array<int>, tail array<int>")
+             .select("row", "part", F.when(F.col("part") == 0, 0).otherwise(common).alias("seam"))
              .withColumn("stretch", F.last(F.when(F.col("seam").isNotNull(), F.col("part")), ignorenulls=True).over(order))
              .withColumn("next_seam", F.lead("seam").over(order)))
-    stretches = (chunks.join(seams, ["doc_id", "part"]).groupBy("doc_id", "stretch")
+    stretches = (chunks.join(seams, ["row", "part"]).groupBy("row", "stretch")
                  .agg(F.max("seam").alias("begin"), F.array_sort(F.collect_list(F.struct("part", "text"))).getField("text").alias("texts"),
                       F.max("next_seam").alias("tail")))
-    coded = _map_rows(stretches, encode_stretch, "doc_id long, stretch int, ids binary")
-    whole = coded.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("stretch", "ids"))).getField("ids").alias("parts"))
-    return short.unionByName(_map_rows(whole, join, "doc_id long, ids binary"))
+    coded = _map_rows(stretches, encode_stretch, "row long, stretch int, ids binary")
+    whole = coded.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("stretch", "ids"))).getField("ids").alias("parts"))
+    joined = _map_rows(whole, join, "row long, ids binary").join(long_rows.select("row", "doc_id"), "row")
+    return short.unionByName(joined.select("doc_id", "ids"))
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

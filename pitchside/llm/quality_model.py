@@ -128,10 +128,16 @@ def fit(texts: pa.Array, good: np.ndarray, epochs: int = 14, batch: int = 64, ra
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> ByteConvNet:
-    """Fit on documents whose ``labels.quality`` is 0 or 1, at most ``rows`` of them, chosen by a hash of the id."""
+    """Fit on documents whose ``labels.quality`` is 0 or 1, at most ``rows`` of them, chosen by a hash of the id.
+
+    Ids are chosen first, so only the texts of the sample leave their tasks.  Rows without an id have no label.
+    """
     known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter(F.length("text") <= chars)
-              .join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).toArrow())
+    short = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter(F.length("text") <= chars)
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    chosen = short.select("doc_id").join(known, "doc_id").orderBy(*order).limit(rows).distinct()
+    # ``rows`` bounds the broadcast.
+    sample = short.join(F.broadcast(chosen), "doc_id").orderBy(*order, "text").limit(rows).toArrow()
     return fit(sample.column("text").combine_chunks(), sample.column("quality").to_numpy().astype(np.float32))
 
 
