@@ -21,8 +21,14 @@ def parse_text(col: str | Column, ddl: str) -> Column:
 
 
 def variant_field(v: str | Column, path: str, dtype: str = "string") -> Column:
-    """Scalar at ``path`` of a variant, cast to ``dtype``; NULL when absent or JSON null."""
-    return F.try_variant_get(v if isinstance(v, Column) else F.col(v), path, dtype)
+    """Scalar at ``path`` of a variant, cast to ``dtype``; NULL when absent, JSON null, an object or an array."""
+    v = v if isinstance(v, Column) else F.col(v)
+    value = F.try_variant_get(v, path, dtype)
+    if dtype != "string":
+        return value
+    # Text that starts with a bracket may be a container written out; only then is its type looked up.
+    container = F.schema_of_variant(F.try_variant_get(v, path, "variant")).rlike("^(OBJECT|ARRAY)")
+    return F.when(~F.coalesce(value.startswith("{") | value.startswith("["), F.lit(False)) | ~container, value)
 
 
 def variant_json(v: str | Column, path: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.operators import checks, incremental
-from pitchside.plans import coverage, ingest, intermediate, partial_runs, quality, reports, runs, trends
+from pitchside.plans import changes, coverage, daily, ingest, intermediate, partial_runs, quality, reports, runs, trends
 from pitchside.plans.models import RAW_TABLES, SHARED, Models
 from pitchside.schemas import (CLUSTER_KEYS, FREE_PLAN_CODES, PARTITION_SOURCE, RAW_AREAS, RAW_COMPETITIONS,
                                MATCH_STATUSES, RAW_MATCHES, RAW_PERSONS, RAW_STANDINGS, RAW_TEAMS, RAW_TOP_SCORERS,
@@ -213,7 +213,7 @@ def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, root: str, *resources: str, envelope=None, keep_empty=()) -> DataFrame:
-    return landing.payload_records(landed(spark, root), list(resources) or None, envelope, keep_empty)
+    return landing.payload_records(landed(spark, root), list(resources) or None, envelope, keep_empty, fitting=True)
 
 
 def _standings_records(spark: SparkSession, root: str) -> DataFrame:
@@ -319,8 +319,8 @@ def appended_by_job(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     wh = Warehouse(spark, root)
     t = run_stamp_micros(spark, root)
     records = landing.payload_records(landed(spark, root),
-                                      envelope={"matchday": ("$.season.currentMatchday", "bigint")})
-    records = records.checkpoint(eager=True)
+                                      envelope={"matchday": ("$.season.currentMatchday", "bigint")}, fitting=True)
+    records = Warehouse(spark, fresh_dir(spark, "records")).write_version(records, "_records", "0", publish=False)
     scope = ingest.ingest_scope(spark, records)
     standings = records
     missing = ingest.missing_persons(ingest.squad_members(records), wh.table("raw_persons"))
@@ -375,10 +375,10 @@ def stream_ingest_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ingest_all(spark: SparkSession, root: str) -> DataFrame:
-    """Summary of the whole ingest run as a stream over the landing table."""
+    """Summaries of all micro-batches of the whole ingest, run as a stream over the landing table."""
     wh = _scratch_warehouse(spark, root, "stream-all")
     stream.stream_ingest_all(spark, f"{root}/api_responses.parquet", wh, f"{wh.root}/_checkpoint")
-    return wh.table("ingest_summary", None)
+    return wh.table("stream_summaries")
 
 
 def ingest_run(spark: SparkSession, root: str) -> DataFrame:
@@ -398,7 +398,7 @@ def ingest_resource(spark: SparkSession, root: str, resource: str = "persons", c
 def apply_next_day(spark: SparkSession, root: str) -> DataFrame:
     """Fact keys that the following day's responses inserted or replaced."""
     wh = _scratch_warehouse(spark, root, "next-day")
-    return partial_runs.apply_responses(spark, wh.table("next_responses"), wh)
+    return changes.apply_responses(spark, wh.table("next_responses"), wh)
 
 
 def publish_valid_marts(spark: SparkSession, root: str) -> DataFrame:
@@ -408,19 +408,29 @@ def publish_valid_marts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Quality report of one transform build over the stored raw tables (marts published
-    only if every check passes)."""
-    wh = _scratch_warehouse(spark, root, "build")
-    version = runs.version_of(runs.next_batch_micros(wh, wh.table("api_responses")))
-    try:
-        return runs.build_star_schema(spark, wh, version).withColumn("published", F.lit(True))
-    except runs.QualityGateError:
-        return wh.table("quality_report", None).withColumn("published", F.lit(False))
+    """Rows, checks and published rows of all 18 models after one build from the stored raw tables."""
+    return daily.build_marts(_scratch_warehouse(spark, root, "build"), runs.version_of(0))
 
 
 def run_daily(spark: SparkSession, root: str) -> DataFrame:
+    """What every table held and gained on two days in a row."""
     wh = _scratch_warehouse(spark, root, "daily")
-    return runs.run_daily(spark, wh.table("api_responses"), wh)
+    daily.run_daily(spark, wh.table("api_responses"), wh)
+    return daily.run_daily(spark, wh.table("next_responses"), wh)
+
+
+def response_log(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every response of two days in a row."""
+    wh = _scratch_warehouse(spark, root, "response-log")
+    for day in ("api_responses", "next_responses"):
+        daily.take_in(spark, wh.table(day), wh)
+    return wh.table("response_log")
+
+
+def refresh_facts(spark: SparkSession, root: str, code: str = "PL", season: int = 2026) -> DataFrame:
+    """Fact keys changed by a full refresh of one season from the following day's responses."""
+    wh = _scratch_warehouse(spark, root, "refresh-facts")
+    return changes.refresh_facts(spark, wh.table("next_responses"), wh, code, season)
 
 
 def run_backfill(spark: SparkSession, root: str) -> DataFrame:

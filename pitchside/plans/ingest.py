@@ -47,9 +47,10 @@ def _of(records: DataFrame, resource: str) -> DataFrame:
 
 def _first_new_by_id(rows: DataFrame, stored: DataFrame, batch_micros: int, schema) -> DataFrame:
     """Earliest landed row per non-NULL id whose id is not stored, stamped with the batch time."""
-    first = earliest_by_key(rows.filter(F.col("id").isNotNull()), ["id"], LANDING_ORDER)
-    new = anti_join_keys(first, stored.select("id").filter(F.col("id").isNotNull()), ["id"])
-    return new.select(*[f.name for f in schema.fields if f.name != "_ingested_at"],
+    # Stored ids go first, so that most records of a later day are neither compared nor carried along.
+    new = anti_join_keys(rows.filter(F.col("id").isNotNull()), stored.select("id").filter(F.col("id").isNotNull()), ["id"])
+    first = earliest_by_key(new, ["id"], LANDING_ORDER)
+    return first.select(*[f.name for f in schema.fields if f.name != "_ingested_at"],
                       stamp(batch_micros).alias("_ingested_at"), F.col("response_id").alias("_response_id"))
 
 

@@ -1,18 +1,17 @@
-"""Runs that cover a part of the daily work: one resource, one later day, or the marts without their broken rows."""
+"""Runs that cover a part of the daily work: one resource, or the marts without their broken rows."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.json import variant_field
 from pitchside.functions.keys import surrogate_key
 from pitchside.plans import ingest, intermediate, quality, staging
 from pitchside.plans.models import DIMENSIONS, FACTS, RAW_TABLES, Models
-from pitchside.plans.runs import fact_update, next_batch_micros, version_of
-from pitchside.schemas import MART_CONTRACTS, RAW_SCHEMAS
+from pitchside.plans.runs import next_batch_micros, version_of
+from pitchside.schemas import MART_CONTRACTS
 from pitchside.sources import landing
 from pitchside.sources.tables import Warehouse
 
@@ -32,7 +31,7 @@ def ingest_resource(spark: SparkSession, responses: DataFrame, wh: Warehouse, re
     covered = {"all": RESOURCES, "persons": ("teams", "persons")}.get(resource, (resource,))
     t = next_batch_micros(wh, responses)
     version = version_of(t)
-    records = wh.write_version(landing.payload_records(responses, envelope=ENVELOPE, keep_empty=["competitions"]), "_records", version, publish=False)
+    records = wh.write_version(landing.payload_records(responses, envelope=ENVELOPE, keep_empty=["competitions"], fitting=True), "_records", version, publish=False)
     scoped = records
     if competition is not None:
         scoped = scoped.filter(F.col("competition_code") == competition)
@@ -48,25 +47,12 @@ def ingest_resource(spark: SparkSession, responses: DataFrame, wh: Warehouse, re
             return ingest.ingest_persons(records, ingest.missing_persons(ingest.squad_members(scoped), stored[name]), t)
         return getattr(ingest, f"ingest_{name}")(records if name in ("areas", "competitions") else scoped, stored[name], t)
 
-    added = {name: wh.append(rows(name), f"raw_{name}", version, RAW_SCHEMAS[f"raw_{name}"].names).count() for name in covered}
+    added = {name: wh.append(rows(name), f"raw_{name}", version).count() for name in covered}
     return spark.createDataFrame([(f"raw_{name}", before[name], added.get(name, 0)) for name in RESOURCES],
                                  "table_name string, rows_before bigint, rows_appended bigint")
 
 
-def unreadable_responses(records: DataFrame) -> DataFrame:
-    """Ids of responses with a record whose number or time does not fit its raw column."""
-    typed = {"matches": {"$.id": "bigint", "$.matchday": "bigint", "$.attendance": "bigint", "$.utcDate": "timestamp", "$.lastUpdated": "timestamp"},
-             "top_scorers": {"$.player.id": "bigint", "$.goals": "bigint", "$.assists": "bigint", "$.penalties": "bigint"}}
-
-    def misfit(path: str, dtype: str) -> Column:
-        text = variant_field("record", path)
-        return text.isNotNull() & text.try_cast(dtype).isNull()
-
-    broken = [(F.col("resource") == r) & reduce(Column.__or__, [misfit(*p) for p in paths.items()]) for r, paths in typed.items()]
-    return records.filter(reduce(Column.__or__, broken)).select("response_id").distinct()
-
-
-def _fact_keys(name: str, raw: DataFrame) -> DataFrame:
+def fact_keys(name: str, raw: DataFrame) -> DataFrame:
     """The keys that raw rows have in their fact, as text."""
     if name == "fct_matches":
         key = F.col("id").cast("string")
@@ -77,46 +63,6 @@ def _fact_keys(name: str, raw: DataFrame) -> DataFrame:
     return raw.select(key.alias("row_key")).filter(F.col("row_key").isNotNull()).distinct()
 
 
-def apply_responses(spark: SparkSession, responses: DataFrame, wh: Warehouse) -> DataFrame:
-    """Apply a later day's matches, standings and scorers to the stored tables and facts.
-
-    Returns the fact keys that the day inserted or replaced.  Responses that were rejected, hold an
-    unreadable value (these fail whole) or name an unknown competition are listed in the table
-    ``response_problems`` and do not stop the run.  Competition ids come from the stored competitions.
-    After a stop the run can be repeated: stored rows are not appended again, and each fact goes on from
-    its own newest row.
-    """
-    t = next_batch_micros(wh, responses)
-    version = version_of(t)
-    parsed = wh.write_version(landing.payload_records(responses, ["matches", "standings", "top_scorers"], ENVELOPE), "_parsed", version, publish=False)
-    failed = unreadable_responses(parsed)
-    # Written before the jobs read it, so that no cast meets an unreadable value.
-    records = wh.write_version(parsed.join(failed, "response_id", "left_anti"), "_records", version, publish=False)
-    ids = (wh.table("raw_competitions").filter(F.col("code").isNotNull()).groupBy(F.col("code").alias("competition_code"))
-           .agg(F.max(F.struct("_ingested_at", "id")).alias("last")))
-    scope = ids.select("competition_code", F.col("last.id").alias("competition_id"), F.lit(False).alias("skipped"))
-    unknown = (records.filter(F.col("resource").isin("standings", "top_scorers")).select("response_id", "competition_code").distinct()
-               .join(scope, "competition_code", "left_anti"))
-    problems = (landing.payload_rejects(responses).select("response_id", F.concat(F.lit("rejected: "), "reason").alias("problem"))
-                .unionByName(failed.select("response_id", F.lit("failed: unreadable value").alias("problem")))
-                .unionByName(unknown.select("response_id", F.lit("skipped: unknown competition").alias("problem"))))
-    wh.write_version(problems, "response_problems", version)
-
-    jobs = {"fct_matches": ("raw_matches", lambda raw: ingest.append_changed_matches(records, raw, t)),
-            "fct_standings": ("raw_standings", lambda raw: ingest.append_changed_standings(records, raw, scope, t)),
-            "fct_top_scorers": ("raw_top_scorers", lambda raw: ingest.append_changed_top_scorers(records, raw, scope, t))}
-    changes = []
-    for fact, (table, job) in jobs.items():
-        added = wh.append(job(wh.table(table)), table, version, RAW_SCHEMAS[table].names)
-        stored = _fact_keys(fact, wh.table(table).filter(F.col("_ingested_at") < ingest.stamp(t))).withColumn("known", F.lit(True))
-        change = F.when(F.col("known"), "replaced").otherwise("inserted")
-        changes.append(_fact_keys(fact, added).join(stored, "row_key", "left").select(F.lit(fact).alias("fact"), "row_key", change.alias("change")))
-    models = Models(wh.table)
-    for fact in FACTS:
-        wh.write_version(fact_update(fact, wh.table(fact), models), fact, version)
-    return wh.write_version(reduce(DataFrame.unionByName, changes), "changed_facts", version)
-
-
 def _with_stamps(models: Models) -> dict[str, DataFrame]:
     """Every mart with ``_stamp``, by which the last of several rows with one key is chosen."""
     built = {name: models.model(name).withColumn("_stamp", F.lit(None).cast("timestamp")) for name in (*DIMENSIONS, *FACTS)}

@@ -36,6 +36,13 @@ def version_of(batch_micros: int) -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}-{time.monotonic_ns() % 1000:03d}-{batch_micros}"
 
 
+def stored_scope(raw_competitions: DataFrame) -> DataFrame:
+    """The id of every stored competition code: that of its last ingested row."""
+    ids = (raw_competitions.filter(F.col("code").isNotNull()).groupBy(F.col("code").alias("competition_code"))
+           .agg(F.max(F.struct("_ingested_at", "id")).alias("last")))
+    return ids.select("competition_code", F.col("last.id").alias("competition_id"), F.lit(False).alias("skipped"))
+
+
 def _with_open_responses(responses: DataFrame, wh: Warehouse) -> DataFrame:
     """The landed responses plus those that earlier runs could not place yet."""
     stored = wh.table("open_responses", API_RESPONSES)
@@ -86,10 +93,10 @@ def ingest_run(spark: SparkSession, responses: DataFrame, wh: Warehouse, batch_m
     rejects = landing.payload_rejects(responses)
     if (quarantined := wh.table("payload_rejects")) is not None:
         rejects = rejects.join(quarantined.select("response_id"), "response_id", "left_anti").select(*quarantined.columns)
-    rejects = wh.append(rejects, "payload_rejects", version)
+    wh.append(rejects, "payload_rejects", version)
     responses = _with_open_responses(responses, wh)
     records = landing.payload_records(
-        responses, envelope={"matchday": ("$.season.currentMatchday", "bigint")}, keep_empty=["competitions"])
+        responses, envelope={"matchday": ("$.season.currentMatchday", "bigint")}, keep_empty=["competitions"], fitting=True)
     records = wh.write_version(records, "_records", version, publish=False)
     scope = wh.write_version(ingest.ingest_scope(spark, records, codes, competition, season), "ingest_scope",
                              version)
@@ -99,30 +106,31 @@ def ingest_run(spark: SparkSession, responses: DataFrame, wh: Warehouse, batch_m
 
     appended = {}
     appended["raw_areas"] = wh.append(ingest.ingest_areas(global_records, wh.table("raw_areas"), batch_micros),
-                                      "raw_areas", version, RAW_SCHEMAS["raw_areas"].names)
+                                      "raw_areas", version)
     appended["raw_competitions"] = wh.append(
         ingest.ingest_competitions(global_records, wh.table("raw_competitions"), batch_micros, codes),
-        "raw_competitions", version, RAW_SCHEMAS["raw_competitions"].names)
+        "raw_competitions", version)
     match_job = ingest.append_changed_matches if changed_matches else ingest.ingest_matches
     appended["raw_matches"] = wh.append(match_job(scoped, wh.table("raw_matches"), batch_micros),
-                                        "raw_matches", version, RAW_SCHEMAS["raw_matches"].names)
+                                        "raw_matches", version)
     appended["raw_teams"] = wh.append(ingest.ingest_teams(scoped, wh.table("raw_teams"), batch_micros),
-                                      "raw_teams", version, RAW_SCHEMAS["raw_teams"].names)
+                                      "raw_teams", version)
     missing = ingest.missing_persons(ingest.squad_members(scoped), wh.table("raw_persons"))
     appended["raw_persons"] = wh.append(ingest.ingest_persons(global_records, missing, batch_micros),
-                                        "raw_persons", version, RAW_SCHEMAS["raw_persons"].names)
+                                        "raw_persons", version)
     standings_job = ingest.append_changed_standings if changed_snapshots else ingest.ingest_standings
     appended["raw_standings"] = wh.append(standings_job(scoped, wh.table("raw_standings"), scope, batch_micros),
-                                          "raw_standings", version, RAW_SCHEMAS["raw_standings"].names)
+                                          "raw_standings", version)
     scorers_job = ingest.append_changed_top_scorers if changed_snapshots else ingest.ingest_top_scorers
     appended["raw_top_scorers"] = wh.append(
         scorers_job(scoped, wh.table("raw_top_scorers"), scope, batch_micros),
-        "raw_top_scorers", version, RAW_SCHEMAS["raw_top_scorers"].names)
+        "raw_top_scorers", version)
 
     if competition is None and season is None:
         still_open = _open_responses(responses, records, resolved, codes, wh.table("raw_persons"))
         wh.write_version(still_open, "open_responses", version)
-    summary = ingest.ingest_summary(responses, rejects, records.filter(F.col("record").isNotNull()), list(appended.values()))
+    # All rejects of the run count, also those that are in quarantine already.
+    summary = ingest.ingest_summary(responses, landing.payload_rejects(responses), records.filter(F.col("record").isNotNull()), list(appended.values()))
     return wh.write_version(summary, "ingest_summary", version)
 
 
@@ -180,25 +188,6 @@ def build_star_schema(spark: SparkSession, wh: Warehouse, version: str, block_on
     return report
 
 
-def run_daily(spark: SparkSession, responses: DataFrame, wh: Warehouse, batch_micros: int | None = None,
-              codes: Sequence[str] = FREE_PLAN_CODES, competition: str | None = None,
-              season: int | None = None) -> DataFrame:
-    """Daily increment: ingest every resource for the resolved scope, rebuild dimensions,
-    merge facts, run all checks and stop before publishing marts if one fails.
-
-    Returns the quality report with a ``published`` column telling whether the marts went out.
-    """
-    t = batch_micros or next_batch_micros(wh, responses)
-    ingest_run(spark, responses, wh, t, codes, competition, season)
-    try:
-        report = build_star_schema(spark, wh, version_of(t))
-        published = True
-    except QualityGateError:
-        report = wh.table("quality_report", None)
-        published = False
-    return report.withColumn("published", F.lit(published))
-
-
 def run_backfill(spark: SparkSession, responses: DataFrame, wh: Warehouse,
                  batch_micros: int | None = None) -> DataFrame:
     """Initial load of all free-plan competitions and seasons into empty raw tables, then full
@@ -219,13 +208,15 @@ def refresh_scope(spark: SparkSession, responses: DataFrame, wh: Warehouse, code
                   season: int | None = None, batch_micros: int | None = None) -> DataFrame:
     """Full refresh of one competition (and season): its stored matches, standings and scorers
     are removed and its landed records ingested again; teams and persons stay; the scope is
-    replaced in the facts.  Every changed table gets a new version.  Returns raw matches."""
+    replaced in the facts.  Every changed table gets a new version.  The competition's id comes from the
+    stored competitions, or from the responses if it is not stored.  Returns raw matches."""
     t = batch_micros or next_batch_micros(wh, responses)
     version = version_of(t)
-    records = landing.payload_records(responses, envelope={"matchday": ("$.season.currentMatchday", "bigint")}, keep_empty=["competitions"])
-    scope = ingest.ingest_scope(spark, records, [code], code, season)
-    # The id alone decides what to remove: a competition without discovered seasons has no scope rows.
-    ids = [r["competition_id"] for r in ingest.competition_ids(records).filter(F.col("competition_code") == code).collect()]
+    records = landing.payload_records(responses, envelope={"matchday": ("$.season.currentMatchday", "bigint")}, keep_empty=["competitions"], fitting=True)
+    known = stored_scope(wh.table("raw_competitions"))
+    landed = ingest.competition_ids(records).join(known, "competition_code", "left_anti").withColumn("skipped", F.lit(False))
+    ids = [r["competition_id"] for r in known.unionByName(landed).filter(F.col("competition_code") == code).collect()]
+    scope = spark.createDataFrame([(code, i, False) for i in ids], "competition_code string, competition_id long, skipped boolean")
     before = wh.table("raw_matches")
     matches = wh.write_version(incremental.refresh_matches(
         wh.table("raw_matches"), records.filter(F.col("resource") == "matches"), code, season, t),

@@ -7,7 +7,8 @@ that make it a record); anything else is routed to the rejects with a reason.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,16 @@ RECORD_ARRAYS = {
 # Resources whose whole body is one record.
 SINGLE_RECORDS = ("persons", "competition")
 
+# Where records hold numbers and times that must fit a raw column.
+TYPED_FIELDS = {
+    "areas": {"$.id": "bigint"},
+    "competitions": {"$.id": "bigint", "$.lastUpdated": "timestamp"},
+    "matches": {"$.id": "bigint", "$.matchday": "bigint", "$.attendance": "bigint", "$.utcDate": "timestamp", "$.lastUpdated": "timestamp"},
+    "teams": {"$.id": "bigint", "$.founded": "bigint", "$.lastUpdated": "timestamp"},
+    "persons": {"$.id": "bigint", "$.shirtNumber": "bigint", "$.dateOfBirth": "date", "$.lastUpdated": "timestamp"},
+    "top_scorers": {"$.player.id": "bigint", "$.goals": "bigint", "$.assists": "bigint", "$.penalties": "bigint"},
+}
+
 CONTEXT = ["response_id", "resource", "competition_code", "season_year", "fetched_at"]
 
 
@@ -63,6 +74,35 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return parsed.select(*CONTEXT, "_v", records.alias("_records"), reason.alias("reason"))
 
 
+def _unfit() -> Column:
+    """Whether a record of the response holds a value that does not fit its raw column."""
+    def misfit(record: Column, path: str, dtype: str) -> Column:
+        text = F.try_variant_get(record, path, "string")
+        return text.isNotNull() & text.try_cast(dtype).isNull()
+
+    def any_misfit(fields: Mapping[str, str]) -> Callable[[Column], Column]:
+        return lambda record: reduce(Column.__or__, [misfit(record, *f) for f in fields.items()])
+
+    unfit = F.lit(False)
+    for resource, fields in TYPED_FIELDS.items():
+        unfit = F.when(F.col("resource") == resource, F.exists("_records", any_misfit(fields))).otherwise(unfit)
+    matchday = F.try_variant_get("_v", "$.season.currentMatchday", "string")
+    unfit = F.when(F.col("resource") == "standings", matchday.isNotNull() & matchday.try_cast("bigint").isNull()).otherwise(unfit)
+    return F.coalesce(unfit, F.lit(False))
+
+
+def parsed_records(responses: DataFrame) -> DataFrame:
+    """Every response with what becomes of it: context, ``matchday``, ``reason`` (of a reject), ``failed`` and its records.
+
+    A response fails whole when one of its records holds a value that does not fit its raw column.  Each usable
+    response has one row for each record (``ordinal``, ``record``); others have one row without.
+    """
+    matchday = F.try_variant_get("_v", "$.season.currentMatchday", "bigint").alias("matchday")
+    usable = F.when(F.col("reason").isNull(), F.col("_records"))
+    return (parse_responses(responses).withColumn("failed", F.col("reason").isNull() & _unfit())
+            .select(*CONTEXT, matchday, "reason", "failed", F.posexplode_outer(usable).alias("ordinal", "record")))
+
+
 def payload_rejects(responses: DataFrame) -> DataFrame:
     """Responses that yield no usable records, each with its context and a reason."""
     return (parse_responses(responses).filter(F.col("reason").isNotNull())
@@ -70,12 +110,14 @@ def payload_rejects(responses: DataFrame) -> DataFrame:
 
 
 def payload_records(responses: DataFrame, resources: Sequence[str] | None = None,
-                    envelope: Mapping[str, tuple[str, str]] | None = None, keep_empty: Sequence[str] = ()) -> DataFrame:
+                    envelope: Mapping[str, tuple[str, str]] | None = None, keep_empty: Sequence[str] = (), fitting: bool = False) -> DataFrame:
     """One row per record of each usable response: context, ``ordinal`` and ``record`` (VARIANT).
 
     A usable response without records leaves no row, unless its resource is in ``keep_empty``:
     then it leaves one with a NULL record.
 
+    With ``fitting``, responses with a value that does not fit its raw column are left out.
+
     ``envelope`` maps output names to (path, type) read from the body around the records,
     such as the current matchday of a standings response.
     """
@@ -85,9 +127,10 @@ def payload_records(responses: DataFrame, resources: Sequence[str] | None = None
     extra = [F.try_variant_get(F.col("_v"), path, dtype).alias(name)
              for name, (path, dtype) in (envelope or {}).items()]
     records = F.when((F.size("_records") == 0) & F.col("resource").isin(*keep_empty), F.array(F.lit(None).cast("variant"))).otherwise(F.col("_records")) if keep_empty else F.col("_records")
+    good = F.col("reason").isNull() & ~_unfit() if fitting else F.col("reason").isNull()
     # Rejects explode to a NULL ordinal and go afterwards: a filter on the reason itself would move below
     # the parse and repeat it.
-    return (parsed.select(*CONTEXT, *extra, F.posexplode_outer(F.when(F.col("reason").isNull(), records)).alias("ordinal", "record"))
+    return (parsed.select(*CONTEXT, *extra, F.posexplode_outer(F.when(good, records)).alias("ordinal", "record"))
             .filter(F.col("ordinal").isNotNull()))
 
 

@@ -3,12 +3,15 @@
 A table is a Parquet path.  A warehouse folder holds one table per name, either as
 ``<root>/<name>.parquet`` or as versioned folders ``<root>/<name>/<version>``: plain Parquet
 cannot rewrite a path that the same plan reads, so replacing a table means writing a new
-version beside the old one and reading the greatest complete version from then on.
+version beside the old one and reading the greatest complete version from then on.  Appended rows
+are folders beside it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,9 @@ from pitchside.schemas import CLUSTER_KEYS, PARTITION_SOURCE, TABLE_SCHEMAS
 # Marker file that makes a written version visible to readers.
 PUBLISHED = "_PUBLISHED"
 
+# The same for rows added to a table, and the note of the file that a table started from.
+APPENDED, ORIGIN = "_APPENDED", "_ORIGIN"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -76,53 +82,71 @@ def write_partitioned(df: DataFrame, path: str, source_col: str, cluster: Sequen
 
 
 class Warehouse:
-    """Tables of one deployment under ``root``; reads fall back to ``seed`` when given.
+    """Tables of one deployment under ``root``, which start from those of ``seed`` when given.
 
-    Every write goes below ``root``; ``seed`` (for example a read-only export of the raw
-    tables) is only read.
+    Every write goes below ``root``; ``seed`` (for example a read-only export of the raw tables) is only
+    read.  A table is its last full version, or the file it started from, plus the folders appended since.
+    ``write_version(table(name), name, version)`` puts them into one again.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         self.spark, self.root, self.seed = spark, root.rstrip("/"), seed.rstrip("/") if seed else None
 
-    def versions(self, name: str) -> list[str]:
-        """Published versions of a table, oldest first."""
+    def _marked(self, name: str, marker: str) -> list[str]:
         base = f"{self.root}/{name}"
         return [v for v in list_children(self.spark, base)
-                if not v.startswith(("_", ".")) and path_exists(self.spark, f"{base}/{v}/{PUBLISHED}")]
+                if not v.startswith(("_", ".")) and path_exists(self.spark, f"{base}/{v}/{marker}")]
+
+    def versions(self, name: str) -> list[str]:
+        """Published full versions of a table, oldest first."""
+        return self._marked(name, PUBLISHED)
+
+    def _mark(self, path: str, text: str = "") -> None:
+        fs, p = _fs(self.spark, path)
+        out = fs.create(p, True)
+        out.write(bytearray(text.encode()))
+        out.close()
 
     def publish(self, name: str, version: str) -> None:
-        """Make a written version the table's current one (an empty marker file)."""
-        fs, p = _fs(self.spark, f"{self.root}/{name}/{version}/{PUBLISHED}")
-        fs.create(p, True).close()
-
-    def current_path(self, name: str) -> str | None:
-        vs = self.versions(name)
-        if vs:
-            return f"{self.root}/{name}/{vs[-1]}"
-        for base in (self.root, self.seed):
-            if base and path_exists(self.spark, f"{base}/{name}.parquet"):
-                return f"{base}/{name}.parquet"
-        return None
+        """Make a written version the table's current one."""
+        self._mark(f"{self.root}/{name}/{version}/{PUBLISHED}")
+
+    def _origin(self, name: str) -> list[str]:
+        """The file that a table without a full version started from."""
+        fs, note = _fs(self.spark, f"{self.root}/{name}/{ORIGIN}")
+        if fs.exists(note):
+            stream = fs.open(note)
+            try:
+                return [self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")]
+            finally:
+                stream.close()
+        return [f"{base}/{name}.parquet" for base in (self.root, self.seed) if base and path_exists(self.spark, f"{base}/{name}.parquet")][:1]
+
+    def paths(self, name: str) -> list[str]:
+        """All folders and files that hold the current rows of a table."""
+        full = self.versions(name)[-1:]
+        added = [v for v in self._marked(name, APPENDED) if v > (full or [""])[0]]
+        return [*([f"{self.root}/{name}/{full[0]}"] if full else self._origin(name)), *(f"{self.root}/{name}/{v}" for v in added)]
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return bool(self.paths(name))
+
+    def _read(self, paths: Sequence[str], schema: T.StructType | None) -> DataFrame:
+        # One scan over all folders.  Their day folders are not needed to skip files, since the files' own
+        # statistics tell their times.
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        return reader.parquet(*paths) if schema is None else reader.schema(schema).parquet(*paths).select(*schema.names)
 
     def table(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """The current version of a table; an absent table reads as empty.
+        """The current rows of a table; an absent table reads as empty.
 
         Tables without a declared schema (marts this library wrote) are read with the schema
         stored in their files; absent, they are ``None``.
         """
-        schema = schema or TABLE_SCHEMAS.get(name)
-        path = self.current_path(name)
-        if schema is None:
-            return None if path is None else self.spark.read.parquet(path)
-        if path is not None and path.endswith(".parquet"):
-            return read_table(self.spark, path, schema)
-        if path is None:
-            return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+        schema, paths = schema or TABLE_SCHEMAS.get(name), self.paths(name)
+        if paths:
+            return self._read(paths, schema)
+        return None if schema is None else empty(self.spark, schema)
 
     def write_version(self, df: DataFrame, name: str, version: str, publish: bool = True) -> DataFrame:
         """Write ``df`` as a new version and return it read back from there.
@@ -138,31 +162,26 @@ class Warehouse:
             df.write.mode("error").parquet(path)
         if publish:
             self.publish(name, version)
-        schema = T.StructType([f for f in df.schema.fields])
-        return self.spark.read.schema(schema).parquet(path).select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
-    def append(self, df: DataFrame, name: str, version: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """Append rows to a table and return the appended rows.
+    def appended(self, name: str, key: str | None = None) -> list[str]:
+        """Folders appended to a table, or only the one appended under ``key``."""
+        return [f"{self.root}/{name}/{v}" for v in self._marked(name, APPENDED) if key is None or v.endswith(f"~{key}")]
 
-        The batch is first written to a staging folder: its plan reads the target (to find
-        keys already stored), so it must be fixed before the target changes.  Only
-        ``columns`` (default all) go into the table; the staged copy, returned, keeps the
-        rest (such as provenance).  When the table so far exists only in the seed, the
-        first append writes seed plus batch as the table's first version.
+    def append(self, df: DataFrame, name: str, key: str) -> DataFrame:
+        """Append rows to a table, once for each ``key``, and return them.
+
+        Only the new rows are written, to a folder of their own, which readers see once it is complete.  A key
+        that was appended before is not appended again: its rows are returned as they are stored, so a run that
+        was stopped can be repeated.  Columns that the table does not declare, such as provenance, stay in the
+        folder and are returned too.
         """
-        staged_path = f"{self.root}/_staging/{name}/{version}"
-        df.write.mode("error").parquet(staged_path)
-        kept = self.spark.read.schema(df.schema).parquet(staged_path).select(*df.columns)
-        staged = kept.select(*(columns or df.columns))
-        vs = self.versions(name)
-        if vs:
-            target = f"{self.root}/{name}/{vs[-1]}"
-            if name in PARTITION_SOURCE:
-                write_partitioned(staged, target, PARTITION_SOURCE[name], CLUSTER_KEYS[name], mode="append")
-            else:
-                staged.write.mode("append").parquet(target)
-        else:
-            base = self.table(name) if self.exists(name) else None
-            full = staged if base is None else base.unionByName(staged)
-            self.write_version(full, name, version)
-        return kept
+        if not (done := self.appended(name, key)):
+            if (origin := self._origin(name)) and not self.versions(name):
+                self._mark(f"{self.root}/{name}/{ORIGIN}", origin[0])
+            path = f"{self.root}/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}~{uuid.uuid4().hex[:8]}~{key}"
+            order = [PARTITION_SOURCE[name], *CLUSTER_KEYS[name]] if name in PARTITION_SOURCE else []
+            (df.sortWithinPartitions(*order) if order else df).write.mode("error").parquet(path)
+            self._mark(f"{path}/{APPENDED}")
+            done = [path]
+        return self.spark.read.schema(df.schema).parquet(*done).select(*df.columns)

@@ -9,8 +9,6 @@ what has landed and stops.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from pitchside.plans import ingest
 from pitchside.plans.runs import ingest_run
 from pitchside.schemas import API_RESPONSES, RAW_MATCHES, RAW_SCHEMAS
 from pitchside.sources import landing
-from pitchside.sources.tables import Warehouse, is_file, path_exists
+from pitchside.sources.tables import Warehouse, is_file
 
 
 def landing_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -46,12 +44,13 @@ def stream_ingest_matches(spark: SparkSession, landing_path: str, wh: Warehouse,
     rejected responses go to the ``payload_rejects`` quarantine table.  Runs until caught up."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        run = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        # Named for the batch: a replay finds what it appended before.
+        run = f"matches-{batch_id:012d}"
         matches = batch.filter(F.col("resource") == "matches")
         wh.append(landing.payload_rejects(matches), "payload_rejects", run)
         t = _batch_micros(wh, matches, "raw_matches")
-        new = ingest.ingest_matches(landing.payload_records(matches, ["matches"]), wh.table("raw_matches"), t)
-        wh.append(new, "raw_matches", run, RAW_MATCHES.names)
+        new = ingest.ingest_matches(landing.payload_records(matches, ["matches"], fitting=True), wh.table("raw_matches"), t)
+        wh.append(new, "raw_matches", run)
 
     query = (landing_stream(spark, landing_path, files_per_trigger).writeStream
              .foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -75,7 +74,8 @@ def stream_ingest_all(spark: SparkSession, landing_path: str, wh: Warehouse, che
                 union = union.unionByName(s)
             t = (union.agg(F.max("t")).first()[0] or 0) + 1
             if responses.limit(1).count():
-                ingest_run(spark, responses, wh, t)
+                summary = ingest_run(spark, responses, wh, t).withColumn("batch", F.lit(batch_id))
+                wh.append(summary, "stream_summaries", f"all-{batch_id:012d}")
         finally:
             responses.unpersist()
 
@@ -86,9 +86,6 @@ def stream_ingest_all(spark: SparkSession, landing_path: str, wh: Warehouse, che
 
 
 def appended_rows(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
-    """Every row appended to ``table`` through this warehouse's staging folder."""
-    path = f"{wh.root}/_staging/{table}"
-    schema = RAW_SCHEMAS[table]
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    """Every row that this warehouse appended to ``table`` since it started."""
+    paths, schema = wh.appended(table), RAW_SCHEMAS[table]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -57,7 +57,8 @@ def test_order_of_arrival_and_repeats_change_nothing(spark):
     # A full refresh with one match gone leaves none of its events.
     runs.build_star_schema(spark, wh, runs.version_of(1), block_on_failure=False)
     assert {r.match_id for r in wh.table("fct_match_events").collect()} == {1, 2}
-    runs.refresh_scope(spark, landed(spark, [*PARTS[:4], ("matches", "PL", 2024, {"matches": [match(2)]})]), wh, "PL")
+    # The competition's id comes from what is stored.
+    runs.refresh_scope(spark, landed(spark, [("matches", "PL", 2024, {"matches": [match(2)]})]), wh, "PL")
     assert {r.match_id for r in wh.table("fct_matches").collect()} == {2}
     assert {r.match_id for r in wh.table("fct_match_events").collect()} == {2}
 

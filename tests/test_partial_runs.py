@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchside import jobs
-from pitchside.plans import partial_runs, runs
+from pitchside.plans import changes as change_runs, partial_runs, runs
 from pitchside.plans.models import Models
 from pitchside.session import fresh_dir
 from pitchside.sources.tables import Warehouse
@@ -30,15 +30,14 @@ def test_one_resource_leaves_the_others_alone(spark, wh):
 
 def test_a_day_is_applied_once(spark, wh):
     before = wh.table("raw_matches").select("id").distinct()
-    changes = partial_runs.apply_responses(spark, wh.table("next_responses"), wh)
+    changes = change_runs.apply_responses(spark, wh.table("next_responses"), wh)
     matches = changes.filter("fact = 'fct_matches'")
     replaced = matches.join(before.select(F.col("id").cast("string").alias("row_key")), "row_key", "left_semi")
     assert replaced.count() == matches.filter("change = 'replaced'").count() > 0
     assert changes.count() == changes.select("fact", "row_key").distinct().count()
     assert matches.join(wh.table("fct_matches").select(F.col("match_id").cast("string").alias("row_key")), "row_key", "left_anti").count() == 0
-    problems = {r.problem.split(":")[0] for r in wh.table("response_problems").collect()}
-    assert problems == {"rejected", "failed", "skipped"}
-    assert partial_runs.apply_responses(spark, wh.table("next_responses"), wh).count() == 0
+    assert {r.outcome for r in wh.table("response_log").collect()} >= {"rejected", "failed", "skipped", "loaded"}
+    assert change_runs.apply_responses(spark, wh.table("next_responses"), wh).count() == 0
 
 
 def test_published_marts_pass_every_check(spark, wh):
