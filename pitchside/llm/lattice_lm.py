@@ -145,10 +145,10 @@ def score(docs: DataFrame, learn: Column, ranks_path: str, block_chars: int = BL
 
     counts = dealt.groupBy("block").applyInArrow(count, "block int, word long, n long")
     vocabulary = counts.groupBy("word").agg(F.sum("n").alias("c"))
-    totals = vocabulary.agg(F.struct(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.greatest(F.count_if(F.col("c") > 0), F.lit(1)).alias("v")).alias("t")).scalar()
-    answers = counts.select("block", "word").join(vocabulary, "word").select("block", "word", "c", totals.getField("v").alias("v"))
+    totals = vocabulary.agg(F.struct(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v")).alias("t")).scalar()
+    answers = counts.select("block", "word").join(vocabulary, "word").select("block", "word", "c", F.greatest(totals.getField("v"), F.lit(1)).alias("v"))
     rated = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(rate, "doc_id long, n_tokens long, n_known long, base double, full double")
     return (rated.withColumn("t", totals)
             .select("doc_id", "n_tokens", "n_known", F.col("t.n").alias("train_tokens"),
                     (F.col("base") - F.col("n_tokens") * F.log10(F.col("t.n") + 0.5 * (F.col("t.v") + 1))).alias("base_score"),
-                    (F.col("full") - F.col("n_tokens") * F.log10(F.col("t.n") + F.col("t.v"))).alias("score")))
+                    (F.col("full") - F.col("n_tokens") * F.log10(F.col("t.n") + F.greatest("t.v", F.lit(1)))).alias("score")))
