@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.operators import checks, incremental
-from pitchside.plans import changes, coverage, daily, ingest, intermediate, partial_runs, quality, reports, runs, trends
+from pitchside.plans import changes, coverage, daily, forecasts, ingest, intermediate, partial_runs, quality, reports, runs, trends
 from pitchside.plans.models import RAW_TABLES, SHARED, Models
 from pitchside.schemas import (CLUSTER_KEYS, FREE_PLAN_CODES, PARTITION_SOURCE, RAW_AREAS, RAW_COMPETITIONS,
                                MATCH_STATUSES, RAW_MATCHES, RAW_PERSONS, RAW_STANDINGS, RAW_TEAMS, RAW_TOP_SCORERS,
@@ -24,6 +24,7 @@ from pitchside.session import fresh_dir
 from pitchside.sources import landing
 from pitchside.sources.tables import Warehouse, write_partitioned
 from pitchside.streaming import ingest as stream
+from pitchside.streaming import live
 
 
 def models(spark: SparkSession, root: str) -> Models:
@@ -172,6 +173,22 @@ def player_season_statistics(spark: SparkSession, root: str) -> DataFrame:
     return trends.player_season_statistics(m.current_matches, m.dim_persons)
 
 
+def club_history(spark: SparkSession, root: str) -> DataFrame:
+    return trends.club_history(Warehouse(spark, root).table("raw_persons"))
+
+
+def match_features(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.match_features(models(spark, root).fct_matches)
+
+
+def team_strength(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.team_strength(models(spark, root).fct_matches)
+
+
+def season_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.season_forecast(models(spark, root).fct_matches)
+
+
 # Data quality.
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -259,6 +276,11 @@ def ingest_persons(spark: SparkSession, root: str) -> DataFrame:
                                                     run_stamp_micros(spark, root)), RAW_PERSONS)
 
 
+def persons_without_details(spark: SparkSession, root: str) -> DataFrame:
+    """Squad members that raw persons lacks and no usable response describes."""
+    return ingest.persons_without_details(_records(spark, root, "persons"), missing_persons(spark, root))
+
+
 def discover_seasons(spark: SparkSession, root: str) -> DataFrame:
     return ingest.discover_seasons(_records(spark, root, "competition"))
 
@@ -314,9 +336,9 @@ def append_changed_top_scorers(spark: SparkSession, root: str) -> DataFrame:
         run_stamp_micros(spark, root)), RAW_TOP_SCORERS)
 
 
-def appended_by_job(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The rows every ingest job appends in one run (with their source response ids)."""
-    wh = Warehouse(spark, root)
+def appended_by_job(spark: SparkSession, root: str, wh: Warehouse | None = None) -> dict[str, DataFrame]:
+    """The rows every ingest job appends in one run (with their source response ids) to ``wh``, or else to ``root``."""
+    wh = wh or Warehouse(spark, root)
     t = run_stamp_micros(spark, root)
     records = landing.payload_records(landed(spark, root),
                                       envelope={"matchday": ("$.season.currentMatchday", "bigint")}, fitting=True)
@@ -381,6 +403,13 @@ def stream_ingest_all(spark: SparkSession, root: str) -> DataFrame:
     return wh.table("stream_summaries")
 
 
+def live_results(spark: SparkSession, root: str) -> DataFrame:
+    """Current match states after a stream over the responses of two days."""
+    wh = Warehouse(spark, fresh_dir(spark, "live"))
+    live.follow_matches(spark, [f"{root}/{day}.parquet" for day in ("api_responses", "next_responses")], wh, f"{wh.root}/_checkpoint")
+    return live.live_results(wh)
+
+
 def ingest_run(spark: SparkSession, root: str) -> DataFrame:
     """Summary of one ingest run of every resource over the landing table."""
     wh = _scratch_warehouse(spark, root, "ingest-run")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.operators.checks import orphan_count, schema_mismatches
@@ -163,7 +163,8 @@ def check_contract(models: Models) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def contract_mismatches(models: Models) -> list[tuple[str, str, str, str]]:
-    """(mart, column, expected, found) for every mart column that differs from the contract."""
-    return [(mart, *m) for mart, contract in MART_CONTRACTS.items()
+def contract_mismatches(spark: SparkSession, models: Models) -> DataFrame:
+    """One row for every mart column that is missing, extra or of another type than the contract declares."""
+    rows = [(mart, *m) for mart, contract in MART_CONTRACTS.items()
             for m in schema_mismatches(models.model(mart), contract)]
+    return spark.createDataFrame(rows, "mart string, column string, expected string, found string")

@@ -130,3 +130,17 @@ def player_season_statistics(current_matches: DataFrame, dim_persons: DataFrame)
         count("SUBSTITUTION", 0).alias("subbed_on"), count("SUBSTITUTION", 1).alias("subbed_off"))
     names = dim_persons.filter(F.col("person_id").isNotNull()).select("person_id", F.col("name").alias("person_name"))
     return stats.join(names, "person_id", "left").select("person_id", "person_name", *stats.columns[1:])
+
+
+def club_history(raw_persons: DataFrame) -> DataFrame:
+    """The club of each player over time, one row for each period at one club or without any.
+
+    A period starts at the ingest that first shows the club and ends where the next one starts.  Rows of one
+    ingest are reduced to one before the shuffle, so repeated rows add nothing to a player's window.
+    """
+    staged = staging.stg_persons(raw_persons).filter(F.col("person_id").isNotNull())
+    seen = staged.groupBy("person_id", F.col("_ingested_at").alias("valid_from")).agg(F.max("current_team_id").alias("team_id"))
+    by_time = Window.partitionBy("person_id").orderBy("valid_from")
+    moved = ~F.lag("team_id").over(by_time).eqNullSafe(F.col("team_id")) | (F.row_number().over(by_time) == 1)
+    return seen.withColumn("_moved", moved).filter("_moved").select(
+        "person_id", F.row_number().over(by_time).alias("period"), "team_id", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"))

@@ -21,6 +21,13 @@ API_RESPONSES = _struct(
     ("fetched_at", TS), ("body", S),
 )
 
+# The latest record of a match that one batch of landed responses brought.
+MATCH_STATES = _struct(
+    ("match_id", L), ("competition_code", S), ("season_year", L), ("status", S), ("utc_date", TS),
+    ("home_team_id", L), ("away_team_id", L), ("home_score_full", L), ("away_score_full", L), ("winner", S),
+    ("fetched_at", TS), ("response_id", L), ("ordinal", T.IntegerType()),
+)
+
 RAW_AREAS = _struct(
     ("id", L), ("name", S), ("code", S), ("parent_area", S), ("child_areas", S), ("_ingested_at", TS),
 )

@@ -8,11 +8,14 @@ starts from the tables of ``root``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchside import jobs
-from pitchside.plans import runs
-from pitchside.plans.models import DIMENSIONS, Models
+from pitchside.plans import quality, runs
+from pitchside.plans.models import DIMENSIONS, RAW_TABLES, Models
 from pitchside.session import fresh_dir
 from pitchside.sources.tables import Warehouse
 
@@ -56,7 +59,12 @@ def ingest_teams(spark: SparkSession, root: str, into: str | None = None) -> Dat
 
 
 def ingest_persons(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
-    return append_rows(spark, root, into, "raw_persons", jobs.ingest_persons(spark, root))
+    """Append person details, and keep the squad members that have none in ``persons_without_details``."""
+    wh = _target(spark, root, into, "raw_persons")
+    version, skipped = runs.version_of(0), jobs.persons_without_details(spark, root)
+    new = wh.append(jobs.ingest_persons(spark, root), "raw_persons", version)
+    wh.write_version(skipped, "persons_without_details", version)
+    return new
 
 
 def ingest_standings(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
@@ -134,3 +142,33 @@ def ingest_summary(spark: SparkSession, root: str, into: str | None = None) -> D
 
 def quality_report(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
     return _target(spark, root, into, "quality_report").write_version(jobs.quality_report(spark, root), "quality_report", runs.version_of(0))
+
+
+def rerun_counts(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
+    """Ingest the landing table twice; store and return what each raw table held before and after the rerun."""
+    def count(table: str) -> DataFrame:
+        return wh.table(table).agg(F.count("*").alias("n")).select(F.lit(table).alias("table_name"), "n")
+
+    counts = []
+    for _ in range(2):
+        version = runs.version_of(0)
+        for table, rows in jobs.appended_by_job(spark, root, wh).items():
+            wh.append(rows, table, version)
+        counts.append(reduce(DataFrame.unionByName, map(count, RAW_TABLES)))
+    before, after = counts
+    rows = before.withColumnRenamed("n", "rows_before").join(after.withColumnRenamed("n", "rows_after"), "table_name")
+    return wh.write_version(rows.withColumn("equal", F.col("rows_before") == F.col("rows_after")), "rerun_counts", runs.version_of(0))
+
+
+def reconcile_counts(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
+    """Compare each fact with its source keys, and store in ``rerun_counts`` that a repeated ingest adds no raw rows."""
+    wh = _target(spark, root, into, "reconcile_counts")
+    rerun_counts(spark, root, wh)
+    return wh.write_version(jobs.reconcile_counts(spark, root), "reconcile_counts", runs.version_of(0))
+
+
+def check_contract(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
+    """Count orphans of the declared relationships, and store differing mart columns in ``contract_mismatches``."""
+    wh, version = _target(spark, root, into, "check_contract"), runs.version_of(0)
+    wh.write_version(quality.contract_mismatches(spark, jobs.models(spark, root)), "contract_mismatches", version)
+    return wh.write_version(jobs.check_contract(spark, root), "check_contract", version)

@@ -86,4 +86,7 @@ def test_raw_schema_is_declared(spark, data_root):
 
 def test_marts_follow_their_declared_columns_and_types(spark, data_root):
     from pitchside.plans.quality import contract_mismatches
-    assert contract_mismatches(jobs.models(spark, folder(data_root, "sf0.001"))) == []
+    models = jobs.models(spark, folder(data_root, "sf0.001"))
+    assert contract_mismatches(spark, models).isEmpty()
+    models.dim_areas = models.dim_areas.withColumnRenamed("code", "short")
+    assert {(r.column, r.found) for r in contract_mismatches(spark, models).collect()} == {("code", "missing"), ("short", "string")}
