@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,9 @@ BLOCK_BYTES = 16 << 20
 #: Text that shares its distinct words; the more, the fewer are encoded again.
 SLICE_BYTES = 16 << 20
 
+#: Distinct words that are Python objects at the same time.
+PORTION = 1 << 16
+
 _COUNTS = "n_a long, n_b long, n_groups long, n_links long"
 
 
@@ -80,22 +83,38 @@ def _counted(ids: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys >> 32, keys & 0xFFFFFFFF, times
 
 
+def _encode_pieces(model, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, each of which begins with a blank, and where each word's begin."""
+    ids, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for i in range(0, len(words), PORTION):
+        texts = words.slice(i, PORTION).to_pylist()
+        # The model puts a blank before what it encodes, and nothing before an empty text.
+        lists = [found if text != " " else [model.piece_to_id("▁")] for text, found in zip(texts, model.encode([x[1:] for x in texts], num_threads=1))]
+        sizes.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+        ids.append(np.fromiter(chain.from_iterable(lists), np.int64))
+    return np.concatenate(ids), np.cumsum(np.concatenate(sizes))
+
+
 class _Words:
     """Groups and links of distinct words, in arrays that texts gather theirs from."""
 
     def __init__(self, words: pa.Array, path_a: str, path_b: str):
-        texts = words.to_pylist()
         (model, bytes_b), bytes_a = load_pieces(path_b), byte_level_tokens(path_a)
         a, first_a = pieces.encode(path_a, words)
-        # The model puts a blank before what it encodes, and nothing before an empty text.
-        lists = [ids if text != " " else [model.piece_to_id("▁")] for text, ids in zip(texts, model.encode([x[1:] for x in texts], num_threads=1))]
-        first_b = np.append(0, np.cumsum([len(x) for x in lists], dtype=np.int64))
-        a, b = a.astype(np.int64), np.fromiter(chain.from_iterable(lists), np.int64, first_b[-1])
+        b, first_b = _encode_pieces(model, words)
+        a = a.astype(np.int64)
         size_a, size_b = np.diff(first_a), np.diff(first_b)
         whole = _spell(a, first_a, bytes_a, words) & _spell(b, first_b, bytes_b, words)
         a, b, size_a, size_b = a[np.repeat(whole, size_a)], b[np.repeat(whole, size_b)], size_a * whole, size_b * whole
         length_a, length_b = (pc.binary_length(x).to_numpy() for x in (bytes_a, bytes_b))
-        cut_a, cut_b = common_ends(np.cumsum(length_a[a]), np.cumsum(length_b[b]))
+        ends_a, ends_b = np.cumsum(length_a[a]), np.cumsum(length_b[b])
+        # Both lists end together after every word, so the dictionaries need not hold all words at once.
+        at_a, at_b = (np.append(0, np.cumsum(x))[[*range(0, len(words), PORTION), len(words)]] for x in (size_a, size_b))
+        cuts = [np.zeros((2, 1), np.int64)]
+        for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:]):
+            part_a, part_b = common_ends(ends_a[i:j], ends_b[k:m])
+            cuts.append(np.stack([part_a[1:] + i, part_b[1:] + k]))
+        cut_a, cut_b = np.concatenate(cuts, axis=1)
         groups = np.arange(len(cut_a) - 1)
         of_a, of_b = np.repeat(groups, np.diff(cut_a)), np.repeat(groups, np.diff(cut_b))
         self.first_group = np.searchsorted(cut_a, np.append(0, np.cumsum(size_a)))
@@ -116,8 +135,28 @@ class _Words:
         ids[np.arange(len(a)) + cut_b[of_a]], ids[np.arange(len(b)) + cut_a[of_b + 1]] = a, b
         marks[cut_a[1:] + cut_b[:-1] - 1], marks[cut_a[1:] + cut_b[1:] - 1] = "|", ";"
         _, ends, data = pc.binary_join_element_wise(pa.array(ids).cast(pa.large_string()), pa.array(marks, pa.large_string()), pa.scalar("", pa.large_string())).buffers()
-        starts = np.frombuffer(ends, np.int64)[(cut_a + cut_b)[self.first_group]] if len(ids) else np.zeros(len(texts) + 1, np.int64)
-        self.written = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(starts), data])
+        starts = np.frombuffer(ends, np.int64)[(cut_a + cut_b)[self.first_group]] if len(ids) else np.zeros(len(words) + 1, np.int64)
+        self.written = pa.Array.from_buffers(pa.large_string(), len(words), [None, pa.py_buffer(starts), data])
+
+    def links(self, which: np.ndarray, size: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct linked pairs of every text with the times each occurs there, and how many a text has.
+
+        Text ``i`` has the ``size[i]`` words of ``which`` from ``first[i]`` on.  Some texts are added up at a time.
+        """
+        pairs, pair = np.unique(self.pairs, return_inverse=True)
+        found, times, per_text = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        part = np.cumsum(size) // (8 * PORTION)
+        for begin, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1), len(size)]):
+            n_words = size[begin:end]
+            words = which[first[begin]:first[end]][np.repeat(n_words > 0, np.diff(first[begin:end + 1]))]
+            n = np.diff(self.first)[words]
+            at = np.repeat(self.first[words] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            owner = np.repeat(np.repeat(np.arange(end - begin), n_words), n)
+            keys, key = np.unique(owner * max(1, len(pairs)) + pair[at], return_inverse=True)
+            found.append(pairs[keys % max(1, len(pairs))])
+            times.append(np.bincount(key, self.times[at], len(keys)).astype(np.int64))
+            per_text.append(np.bincount(keys // max(1, len(pairs)), minlength=end - begin))
+        return np.concatenate(found), np.concatenate(times), np.concatenate(per_text)
 
     def write(self, which: np.ndarray, first: np.ndarray) -> pa.Array:
         """The groups of every text, whose words are ``which``."""
@@ -164,23 +203,15 @@ def align(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
                 coded = words.dictionary_encode()
                 which, known = coded.indices.to_numpy(), _Words(coded.dictionary, path_a, path_b)
                 size = np.diff(first)
-                owner = np.repeat(np.arange(len(size)), size)
-                sums = np.append(np.zeros((1, 5), np.int64), np.cumsum(known.counts[which], axis=0), axis=0)
-                totals = sums[first[1:]] - sums[first[:-1]]
+                # One column at a time: all of them, word by word, would take more memory than anything else here.
+                totals = np.stack([np.diff(np.append(0, np.cumsum(column[which]))[first]) for column in known.counts.T], axis=1)
                 empty = (totals[:, 4] > 0) | (np.diff(buffers(part.column("text"))[1]) == 0)
                 totals[empty] = 0
                 groups = pc.if_else(pa.array(empty), "", known.write(which, first)).cast(pa.string())
-                # The links of every word of every text, added up by text and pair.
-                which, owner = which[~empty[owner]], owner[~empty[owner]]
-                n = np.diff(known.first)[which]
-                at = np.repeat(known.first[which] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-                pairs, pair = np.unique(known.pairs, return_inverse=True)
-                keys, key = np.unique(np.repeat(owner, n) * max(1, len(pairs)) + pair[at], return_inverse=True)
-                times = np.bincount(key, known.times[at], len(keys)).astype(np.int64)
-                per_text = np.bincount(keys // max(1, len(pairs)), minlength=len(size))
+                pairs, times, per_text = known.links(which, np.where(empty, 0, size), first)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *(pa.array(totals[:, i]) for i in range(4)), groups,
-                     _lists(pairs[keys % max(1, len(pairs))], per_text), _lists(times, per_text), pa.array(np.full(len(size), block + seen // BLOCK_BYTES))],
+                     _lists(pairs, per_text), _lists(times, per_text), pa.array(np.full(len(size), block + seen // BLOCK_BYTES))],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times", "block"])
                 seen += part.column("text").nbytes
 
