@@ -45,9 +45,10 @@ def test_messages_are_mended(spark):
     found = chat_repair.stored(chat_repair.find_faults(spark.createDataFrame([(*r, 1) for r in rows], "conv_id long, turn int, role string, text string, place int")), "faults")
     plans = chat_repair.plan_repairs(found)
     got = {r.conv_id: (r.gaps, r.blank, r.duplicate, r.truncated, r.illegal, r.cost, r.audit) for r in plans.collect()}
-    assert got == {1: (2, 1, 1, 1, 2, 9, "KKDDKI"), 2: (0, 1, 0, 0, 0, 3, "D"), None: (0, 0, 0, 0, 0, 3, "D"), 3: (0, 0, 0, 0, 0, 2, "KI")}
+    # Deleting "Go on" costs as much as keeping it with a reply, and D comes first.
+    assert got == {1: (2, 1, 1, 1, 2, 9, "KKDDD"), 2: (0, 1, 0, 0, 0, 3, "D"), None: (0, 0, 0, 0, 0, 3, "D"), 3: (0, 0, 0, 0, 0, 2, "KI")}
     mended = sorted((r.conv_id, r.seq, r.role, r.text) for r in chat_repair.apply_repairs(found, plans).collect())
-    assert mended == [(1, 0, "user", "Hi."), (1, 1, "assistant", "Yes?"), (1, 4, "user", "Go on"), (1, 5, "assistant", ""), (3, 0, "user", "Alone!"), (3, 1, "assistant", "")]
+    assert mended == [(1, 0, "user", "Hi."), (1, 1, "assistant", "Yes?"), (3, 0, "user", "Alone!"), (3, 1, "assistant", "")]
 
 
 def test_empty_table(spark):
