@@ -86,6 +86,11 @@ def int_match_events_ordinal(matches: DataFrame) -> DataFrame:
         "e.additional_person_id")
 
 
+def without_ordinals(events: DataFrame) -> DataFrame:
+    """Events of ``int_match_events_ordinal`` with the id that identical events share."""
+    return events.withColumn("event_id", F.substring_index("event_id", "-", 1))
+
+
 SEASON_KEY = ["competition_id", "season_year"]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.keys import surrogate_key
-from pitchside.plans import ingest, intermediate, quality, staging
+from pitchside.plans import ingest, quality, staging
 from pitchside.plans.models import DIMENSIONS, FACTS, RAW_TABLES, Models
 from pitchside.plans.runs import next_batch_micros, version_of
 from pitchside.schemas import MART_CONTRACTS
@@ -72,8 +72,7 @@ def _with_stamps(models: Models) -> dict[str, DataFrame]:
     dates = models.stg_competitions.groupBy(F.col("competition_id").alias("_id"), "current_season_start_date", "current_season_end_date").agg(F.max("_ingested_at").alias("_stamp"))
     same = (F.col("competition_id") == F.col("_id")) & F.col("start_date").eqNullSafe(F.col("current_season_start_date")) & F.col("end_date").eqNullSafe(F.col("current_season_end_date"))
     built["dim_seasons"] = models.dim_seasons.join(dates, same, "left").select(*columns["dim_seasons"], "_stamp")
-    events = intermediate.int_match_events_ordinal(models.current_matches)
-    built["fct_match_events"] = events.withColumn("_stamp", F.lit(None).cast("timestamp"))
+    built["fct_match_events"] = models.current_events.withColumn("_stamp", F.lit(None).cast("timestamp"))
     return built
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from pitchside.plans import daily
+from pitchside.plans.models import FACTS
 from pitchside.session import fresh_dir
 from pitchside.sources.tables import Warehouse
 from test_arrival import PARTS, landed, match
@@ -34,6 +35,21 @@ def test_a_stopped_run_goes_on_with_its_own_responses(spark, monkeypatch):
     assert len(wh.appended("raw_matches")) == 2
 
 
+def test_a_build_parses_stored_texts_once(spark, monkeypatch):
+    seen = []
+
+    def stops(models):
+        seen.append(models)
+        raise InterruptedError
+
+    monkeypatch.setattr(daily, "quality_report", stops)
+    with pytest.raises(InterruptedError):
+        daily.build_marts(Warehouse(spark, fresh_dir(spark, "build")), "1")
+    for name in ("stg_matches", "stg_standings", "stg_top_scorers", "int_match_events", *FACTS):
+        plan = seen[0].model(name)._jdf.queryExecution().analyzed().toString()
+        assert "from_json" not in plan and "parquet" in plan, name
+
+
 def test_an_append_writes_only_new_rows(spark):
     seed, root = fresh_dir(spark, "seed"), fresh_dir(spark, "append")
     spark.range(5).write.parquet(f"{seed}/numbers.parquet")
