@@ -2,6 +2,10 @@
 
 import os
 from collections import Counter
+from types import SimpleNamespace
+from unittest.mock import MagicMock
+
+import pyarrow as pa
 
 from pitchside.llm import alignment
 from pitchside.llm.graphs import stored
@@ -49,6 +53,17 @@ def test_groups_and_counts_match_a_plain_walk(spark, monkeypatch):
     assert groups[9] == [] and groups[4]
 
 
+def test_workers_hand_over_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    docs = MagicMock()
+    docs.select.return_value = docs
+    alignment.align(docs, *(os.path.join(os.environ["TOKENIZER_DIR"], f) for f in FILES))
+    run = docs.mapInArrow.call_args.args[0]
+    found = list(run(iter([pa.RecordBatch.from_pydict({"doc_id": range(200), "text": ["some words " * 5000] * 200})])))
+    assert [i for batch in found for i in batch.column("doc_id").to_pylist()] == list(range(200))
+    assert max(batch.nbytes for batch in found) < 5 << 20
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in FILES]
