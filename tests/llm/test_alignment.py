@@ -64,6 +64,23 @@ def test_workers_hand_over_small_batches(spark, monkeypatch):
     assert max(batch.nbytes for batch in found) < 5 << 20
 
 
+def test_memory_stays_near_the_size_of_the_text(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    docs = MagicMock()
+    docs.select.return_value = docs
+    alignment.align(docs, *(os.path.join(os.environ["TOKENIZER_DIR"], f) for f in FILES))
+    run = docs.mapInArrow.call_args.args[0]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(200), "text": ["some words " * 5000] * 200})
+    usual = pa.default_memory_pool()
+    counting = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(counting)
+    try:
+        assert sum(map(len, run(iter([batch])))) == 200
+        assert counting.max_memory() < 2 * batch.nbytes
+    finally:
+        pa.set_memory_pool(usual)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in FILES]
